@@ -9,8 +9,9 @@ one entity into one task.  Survey panels have hot entities (a test account
 can hold a tenth of all visits or more), so ``scan`` splits entities that
 exceed ``rows_per_block`` rows into consecutive time blocks:
 
-1. one aggregation finds hot entities and their time range (at most
-   ``N / rows_per_block`` rows, so it is broadcast with a proven bound);
+1. one aggregation finds hot entities and their time range; at most
+   ``N / rows_per_block`` rows come back to the driver and are broadcast,
+   a proven bound.  Without hot entities the scan is a plain window;
 2. each row gets a block number that is monotone in the panel order;
 3. windows run per ``(entity, block)``;
 4. per-block summaries of hot entities (again at most about
@@ -187,7 +188,8 @@ def scan(
     blk, lo, nb, width, hot = (f"{_P}blk", f"{_P}lo", f"{_P}nb", f"{_P}w", f"{_P}hot")
     key = _order_key(df, order[0])
 
-    stats = (
+    blocks = F.ceil(F.col(f"{_P}n") / F.lit(limit)).cast("long")
+    hot_stats = (
         df.select(*ent, key.alias(f"{_P}k"))
         .groupBy(*ent)
         .agg(
@@ -198,22 +200,22 @@ def scan(
         .where(F.col(f"{_P}n") > limit)
         .select(
             *ent,
-            F.col(lo),
-            F.ceil(F.col(f"{_P}n") / F.lit(limit)).alias(nb),
-            F.greatest(
-                F.ceil((F.col(f"{_P}hi") - F.col(lo) + 1) / F.ceil(F.col(f"{_P}n") / F.lit(limit))),
-                F.lit(1),
-            ).alias(width),
+            F.coalesce(F.col(lo), F.lit(0)).cast("long").alias(lo),
+            blocks.alias(nb),
+            F.greatest(F.ceil((F.col(f"{_P}hi") - F.col(lo) + 1) / blocks), F.lit(1)).cast("long").alias(width),
         )
     )
+    hot_rows = hot_stats.collect()
+    if not hot_rows:
+        return _plain_scan(df, panel, aggs)
+    stats = df.sparkSession.createDataFrame(hot_rows, hot_stats.schema)
     base = df.join(F.broadcast(stats), on=ent, how="left")
-    base = base.withColumn(hot, F.col(lo).isNotNull()).withColumn(
+    base = base.withColumn(hot, F.col(nb).isNotNull()).withColumn(
         blk,
         F.when(
             F.col(hot),
-            F.coalesce(
-                F.least(F.floor((key - F.col(lo)) / F.col(width)), F.col(nb) - 1),
-                F.lit(0),
+            F.when(key.isNull(), F.lit(0)).otherwise(
+                F.least(F.floor((key - F.col(lo)) / F.col(width)), F.col(nb) - 1)
             ),
         )
         .otherwise(F.lit(0))
@@ -343,3 +345,49 @@ def scan(
         results[a.name] = r
     out = out.withColumns(results)
     return out.drop(*[c for c in out.columns if c.startswith(_P)])
+
+
+def _plain_scan(df: DataFrame, panel: Panel, aggs: Sequence[Agg]) -> DataFrame:
+    """The single-block case: one window per entity, no carries."""
+    w = Window.partitionBy(*panel.entity).orderBy(*panel.order)
+    past = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = {}
+    for a in aggs:
+        x, k = a.expr, a.kind
+        if k == "last":
+            c = F.last(x, ignorenulls=True).over(past)
+        elif k == "next":
+            c = F.first(x, ignorenulls=True).over(after)
+        elif k == "elast":
+            c = F.last(x, ignorenulls=True).over(whole)
+        elif k == "sum":
+            c = F.sum(x).over(past)
+        elif k == "max":
+            c = F.max(x).over(past)
+        elif k == "min":
+            c = F.min(x).over(past)
+        elif k == "fmin":
+            c = F.min(x).over(ahead)
+        elif k == "fmax":
+            c = F.max(x).over(ahead)
+        elif k == "emin":
+            c = F.min(x).over(whole)
+        elif k == "emax":
+            c = F.max(x).over(whole)
+        elif k == "esum":
+            c = F.sum(x).over(whole)
+        elif k == "ecount":
+            c = F.count(F.lit(1)).over(whole)
+        elif k == "rn":
+            c = F.row_number().over(w).cast("int")
+        elif k == "prev":
+            c = F.lag(x, 1).over(w)
+        elif k == "follow":
+            c = F.lead(x, 1).over(w)
+        else:
+            raise ValueError(f"unknown aggregate kind {k!r}")
+        cols[a.name] = c
+    return df.withColumns(cols)

@@ -33,8 +33,8 @@ def clean_free_text(text, empty_values: Sequence[str] = NOT_APPLICABLE_TEXTS) ->
 
 
 def squash_upper(text) -> Column:
-    """Trim, collapse runs of spaces and upper-case (NULL stays NULL)."""
-    return F.upper(F.trim(F.regexp_replace(_c(text), r"\s+", " ")))
+    """Trim, collapse runs of white space (non-breaking spaces too) and upper-case."""
+    return F.upper(F.trim(F.regexp_replace(_c(text), r"[\s\u00A0\u2007\u202F]+", " ")))
 
 
 def normalise_text(text) -> Column:

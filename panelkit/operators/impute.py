@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.random import hash_uniform
+from panelkit.sources.storage import materialize
 
 
 def impute_mode(df: DataFrame, column: str, group_by: Sequence[str]) -> DataFrame:
@@ -143,16 +144,17 @@ def impute_nearest_donor(
     equi-join of the still-unmatched recipient profiles; the empty subset
     (no covariate agrees, a join of every remaining profile with every donor
     profile) is used only when ``maximum_distance`` is given and allows it.
-    Returns the frame with ``column`` filled.
+    Intermediate profile tables are checkpointed, so the plan stays small
+    however many relaxation levels run.  Returns the frame with ``column``
+    filled.
     """
     w = {c: float((weights or {}).get(c, 1.0)) for c in covariates}
     prof = F.struct(*[F.col(c) for c in covariates])
-    donors = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(*covariates, column)
-        .agg(F.count(F.lit(1)).alias("__dn"))
+    df = materialize(df)
+    donors = materialize(
+        df.where(F.col(column).isNotNull()).groupBy(*covariates, column).agg(F.count(F.lit(1)).alias("__dn"))
     )
-    recips = df.where(F.col(column).isNull()).select(*covariates).distinct()
+    recips = materialize(df.where(F.col(column).isNull()).select(*covariates).distinct())
 
     levels = []
     for r in range(len(covariates), -1, -1):
@@ -186,15 +188,18 @@ def impute_nearest_donor(
         level_pool = matched_here[0]
         for m in matched_here[1:]:
             level_pool = level_pool.unionByName(m)
-        level_pool = level_pool.groupBy(*covariates, "__v").agg(F.sum("__dn").alias("__dn"))
+        level_pool = materialize(level_pool.groupBy(*covariates, "__v").agg(F.sum("__dn").alias("__dn")))
         pools.append(level_pool)
         found = level_pool.select(*covariates).distinct()
-        remaining = remaining.join(found, [remaining[c].eqNullSafe(found[c]) for c in covariates], "left_anti")
+        remaining = materialize(
+            remaining.join(found, [remaining[c].eqNullSafe(found[c]) for c in covariates], "left_anti")
+        )
     if not pools:
         return df
     pool = pools[0]
     for p_ in pools[1:]:
         pool = pool.unionByName(p_)
+    pool = materialize(pool)
 
     # Quotas per (profile, value): floor share plus weighted draws for the rest.
     n_recip = df.where(F.col(column).isNull()).groupBy(*covariates).agg(F.count(F.lit(1)).alias("__n"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import dates as D
 from panelkit.functions.recode import group_by_lists, recode_trimmed_ci
-from panelkit.operators import joins
+from panelkit.operators import joins, reshape
 from panelkit.plans.labs import earliest_delivery
 from panelkit.plans.tables import table
 from panelkit.sources import labfiles, submissions
@@ -213,3 +213,31 @@ def flatten_digital_submissions(spark: SparkSession, root: str) -> DataFrame:
     """JSON submissions as wide rows, skipping feedback, flushed and unparseable records."""
     rows, _ = submissions.flatten(table(spark, root, "submissions"), submissions.ANSWER_COLUMNS)
     return rows
+
+
+# Columns each questionnaire version did not ask.
+DIGITAL_ONLY = (
+    "window_id", "window_start", "window_end", "form_start_datetime", "survey_completed_datetime", "survey_flushed",
+    "swab_barcode_correct", "swab_barcode_entered",
+)
+LACKING_BY_VERSION = {
+    0: DIGITAL_ONLY + ("symptoms_selected",),
+    1: DIGITAL_ONLY + ("symptoms_selected",),
+    2: DIGITAL_ONLY + ("symptoms_selected",),
+    3: ("symptoms_selected",),
+    4: (),
+}
+
+
+def per_version_tables(visits: DataFrame) -> list[DataFrame]:
+    """The delivered rows split by questionnaire version, each with only the columns it asked."""
+    return [
+        visits.where(F.col("questionnaire_version") == version).drop(*lacking)
+        for version, lacking in LACKING_BY_VERSION.items()
+    ]
+
+
+def union_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per-version response tables unioned by name; columns a version lacks become typed NULLs."""
+    v = table(spark, root, "visits")
+    return reshape.union_evolving(per_version_tables(v), v.columns)

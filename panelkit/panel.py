@@ -55,17 +55,23 @@ class Panel:
     entity: tuple[str, ...]
     order: tuple[str, ...]
     rows_per_block: int | None = None
+    hot_source: DataFrame | None = None
 
-    def __init__(self, entity, order, rows_per_block=None):
+    def __init__(self, entity, order, rows_per_block=None, hot_source=None):
         object.__setattr__(self, "entity", _names(entity))
         object.__setattr__(self, "order", _names(order))
         object.__setattr__(self, "rows_per_block", rows_per_block)
+        object.__setattr__(self, "hot_source", hot_source)
+
+    def with_hot_source(self, df: DataFrame) -> Panel:
+        """The same panel, finding hot entities in ``df`` (entity and first order columns)."""
+        return Panel(self.entity, self.order, self.rows_per_block, df)
 
     def window(self):
         return Window.partitionBy(*self.entity).orderBy(*self.order)
 
     def with_rows_per_block(self, n: int) -> Panel:
-        return Panel(self.entity, self.order, n)
+        return Panel(self.entity, self.order, n, self.hot_source)
 
 
 @dataclass(frozen=True)
@@ -165,6 +171,19 @@ def _order_key(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("long")
 
 
+def _reverse_frames(partition: Sequence[str], order: Sequence[str]):
+    """Frames over the rows after (excluding, including) the current one.
+
+    A frame ending at UNBOUNDED FOLLOWING is re-evaluated for every row, which
+    is quadratic in the partition size.  The same rows form a growing frame
+    under the reversed order, which Spark evaluates incrementally, so look-ahead
+    aggregates are written over the reversed order: ``last`` there is the
+    next value here.
+    """
+    rev = Window.partitionBy(*partition).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return rev.rowsBetween(Window.unboundedPreceding, -1), rev.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _rows_per_block(df: DataFrame, panel: Panel, rows_per_block: int | None) -> int:
     if rows_per_block:
         return int(rows_per_block)
@@ -180,8 +199,14 @@ def scan(
     aggs: Sequence[Agg],
     *,
     rows_per_block: int | None = None,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per ``Agg``, evaluated over each entity's ordered rows."""
+    """Add one column per ``Agg``, evaluated over each entity's ordered rows.
+
+    ``hot_source`` may name a cheaper frame with the entity and first order
+    columns (for example the raw table before de-duplication) from which hot
+    entities are found; any superset of the rows gives the same answer.
+    """
     limit = _rows_per_block(df, panel, rows_per_block)
     ent = list(panel.entity)
     order = list(panel.order)
@@ -189,8 +214,11 @@ def scan(
     key = _order_key(df, order[0])
 
     blocks = F.ceil(F.col(f"{_P}n") / F.lit(limit)).cast("long")
+    if hot_source is None:
+        hot_source = panel.hot_source
+    source = hot_source if hot_source is not None else df
     hot_stats = (
-        df.select(*ent, key.alias(f"{_P}k"))
+        source.select(*ent, _order_key(source, order[0]).alias(f"{_P}k"))
         .groupBy(*ent)
         .agg(
             F.count(F.lit(1)).alias(f"{_P}n"),
@@ -224,8 +252,7 @@ def scan(
 
     wb = Window.partitionBy(*ent, blk).orderBy(*order)
     past = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = wb.rowsBetween(1, Window.unboundedFollowing)
-    ahead = wb.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after, ahead = _reverse_frames([*ent, blk], order)
     whole = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     rn, cnt = f"{_P}rn", f"{_P}cnt"
@@ -242,7 +269,7 @@ def scan(
             local[lc] = F.last(x, ignorenulls=True).over(whole)
             summary.append(F.max_by(x, F.when(x.isNotNull(), ordstruct)).alias(sc))
         elif a.kind == "next":
-            local[lc] = F.first(x, ignorenulls=True).over(after)
+            local[lc] = F.last(x, ignorenulls=True).over(after)
             summary.append(F.min_by(x, F.when(x.isNotNull(), ordstruct)).alias(sc))
         elif a.kind == "sum":
             local[lc] = F.sum(x).over(past)
@@ -351,8 +378,7 @@ def _plain_scan(df: DataFrame, panel: Panel, aggs: Sequence[Agg]) -> DataFrame:
     """The single-block case: one window per entity, no carries."""
     w = Window.partitionBy(*panel.entity).orderBy(*panel.order)
     past = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after, ahead = _reverse_frames(list(panel.entity), list(panel.order))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {}
     for a in aggs:
@@ -360,7 +386,7 @@ def _plain_scan(df: DataFrame, panel: Panel, aggs: Sequence[Agg]) -> DataFrame:
         if k == "last":
             c = F.last(x, ignorenulls=True).over(past)
         elif k == "next":
-            c = F.first(x, ignorenulls=True).over(after)
+            c = F.last(x, ignorenulls=True).over(after)
         elif k == "elast":
             c = F.last(x, ignorenulls=True).over(whole)
         elif k == "sum":

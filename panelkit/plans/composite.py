@@ -12,7 +12,7 @@ from panelkit.functions.recode import age_band_labels, decision_table, named_buc
 from panelkit.operators import fill, impute, joins, reshape
 from panelkit.plans.cleaning import SYMPTOM_COLUMNS, SYMPTOM_OPTIONS, form_status
 from panelkit.plans.ingest import normalise_sex
-from panelkit.plans.tables import VISIT_PANEL, households_with_area, table, visits_once
+from panelkit.plans.tables import households_with_area, table, visit_panel, visits_once
 
 # Coarser work-status codings used by older questionnaire versions.
 WORK_STATUS_V0 = {
@@ -192,7 +192,7 @@ def job_history(spark: SparkSession, root: str) -> DataFrame:
     patient-facing categories from sector, contact and age."""
     v = visits_once(spark, root).where(F.col("visit_datetime").isNotNull())
     v = fill.carry_forward(
-        v, VISIT_PANEL, ["work_status", "work_sector", "work_main_job_title", "work_main_job_role", "work_direct_contact"]
+        v, visit_panel(spark, root), ["work_status", "work_sector", "work_main_job_title", "work_main_job_role", "work_direct_contact"]
     )
     v = v.withColumn(
         "work_direct_contact", F.when(F.col("work_sector").isin(*CARE_SECTORS), F.col("work_direct_contact"))

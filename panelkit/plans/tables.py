@@ -25,6 +25,17 @@ def visits_once(spark: SparkSession, root: str) -> DataFrame:
     return deliveries_once(table(spark, root, "visits"))
 
 
+def visit_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Participant and visit time of every delivered row: a cheap source for finding
+    participants with so many visits that panel scans split them."""
+    return table(spark, root, "visits").select("participant_id", "visit_datetime")
+
+
+def visit_panel(spark: SparkSession, root: str) -> Panel:
+    """The visit panel, finding participants with very many visits from the raw rows."""
+    return VISIT_PANEL.with_hot_source(visit_keys(spark, root))
+
+
 def dated_visits(spark: SparkSession, root: str) -> DataFrame:
     """``visits_once`` restricted to rows that have a visit time."""
     return visits_once(spark, root).where(F.col("visit_datetime").isNotNull())

@@ -9,6 +9,7 @@ from panelkit import panel as pk
 from panelkit.operators import classify, reshape
 from panelkit.panel import Panel
 from panelkit.plans.tables import table, visits_once
+from panelkit.sources.storage import materialize
 
 SLOT_STEMS = {"vaccine_type_": "vaccine_type", "vaccine_type_other_": "vaccine_type_other", "vaccine_date_": "vaccine_date"}
 DOSE_GROUP_DAYS = 16
@@ -233,9 +234,17 @@ def best_reports(ranked: DataFrame, allowed=ALLOWED_TYPES) -> DataFrame:
     return best.select("participant_id", "dose_group", *[F.col(f"__b.{c}").alias(c) for c in keep])
 
 
+def _vaccination_visits(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated visits with the columns the dose jobs read, checkpointed once for their several branches."""
+    v = visits_once(spark, root)
+    cols = ["visit_id", "participant_id", "visit_datetime", "vaccine_doses"]
+    cols += [c for c in v.columns if c.startswith("vaccine_type_") or c.startswith("vaccine_date_")]
+    return materialize(v.select(*cols))
+
+
 def best_dose_report(spark: SparkSession, root: str) -> DataFrame:
     """The best-supported vaccination report of each participant dose group."""
-    v = visits_once(spark, root)
+    v = _vaccination_visits(spark, root)
     g = running_flags(dose_groups(drop_contradicted(vaccine_reports(v), v)))
     g = g.withColumn("plausibility", plausibility_rank("vaccine_type", "vaccine_doses", "reached_three", "could_be_early"))
     return best_reports(g)
@@ -246,11 +255,11 @@ def dose_history(spark: SparkSession, root: str) -> DataFrame:
 
     Free-text product names are coded first for 'Other' answers.
     """
-    v = visits_once(spark, root)
+    v = _vaccination_visits(spark, root)
     reports = classify.code_product_text(vaccine_reports(v))
     g = running_flags(dose_groups(drop_contradicted(reports, v)))
     g = g.withColumn("plausibility", plausibility_rank("vaccine_type", "vaccine_doses", "reached_three", "could_be_early"))
-    best = best_reports(g)
+    best = materialize(best_reports(g))
     numbered = pk.scan(best, Panel("participant_id", ("vaccine_date", "dose_group")), [pk.row_number("dose_number")])
     scored = interval_scores(numbered)
     return scored.select(

@@ -113,3 +113,55 @@ def add_months_clamped(ts, months: int) -> Column:
     y = F.floor(idx / 12).cast("int")
     m = (idx - y * 12 + 1).cast("int")
     return _set_ym(t, y, m)
+
+
+def hours_between(start, end) -> Column:
+    """Fractional hours from ``start`` to ``end``."""
+    return F.timestamp_diff("SECOND", _c(start), _c(end)) / F.lit(3600.0)
+
+
+def outside_interval_flag(value, low, high) -> Column:
+    """1 when a value lies outside inclusive bounds, otherwise NULL."""
+    v = _c(value)
+    return F.when((v < F.lit(low)) | (v > F.lit(high)), F.lit(1))
+
+
+def assemble_timestamp(date, am_pm=None, hour=None, minute=None, second=None) -> Column:
+    """Timestamp from a date and 12-hour clock parts; omitted parts are 0.
+
+    12 AM is hour 0 and 12 PM hour 12 (``hour % 12``, plus 12 for PM).
+    """
+    h = F.coalesce(_c(hour).cast("int"), F.lit(0)) if hour is not None else F.lit(0)
+    if am_pm is not None:
+        pm = F.upper(F.trim(_c(am_pm))) == "PM"
+        h = (h % 12) + F.when(pm, 12).otherwise(0)
+    m = F.coalesce(_c(minute).cast("int"), F.lit(0)) if minute is not None else F.lit(0)
+    s = F.coalesce(_c(second).cast("int"), F.lit(0)) if second is not None else F.lit(0)
+    d = F.to_date(_c(date))
+    return F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, m, s)
+
+
+def format_dates(columns, fmt: str = "yyyy-MM-dd", *, lower_case: bool = False) -> dict[str, Column]:
+    """``{column}_string`` renderings of timestamp columns, for ``withColumns``."""
+    out = {}
+    for c in columns:
+        txt = F.date_format(F.col(c), fmt)
+        out[f"{c}_string"] = F.lower(txt) if lower_case else txt
+    return out
+
+
+def placeholder_day(column, days=(1,)) -> Column:
+    """True when the day of month is a placeholder day (for example the 1st)."""
+    return F.dayofmonth(_c(column)).isin(list(days))
+
+
+def elapsed_periods(start, end, unit: str = "days") -> Column:
+    """Days, floored weeks or floored fortnights between the dates of two timestamps."""
+    d = days_between(start, end)
+    if unit == "days":
+        return d
+    if unit == "weeks":
+        return F.floor(d / 7).cast("int")
+    if unit == "fortnights":
+        return F.floor(d / 14).cast("int")
+    raise ValueError(f"unknown unit {unit!r}")

@@ -77,3 +77,51 @@ def unpivot_by_name(
         if m
     ]
     return df.select(*keep, F.explode(F.array(*structs)).alias("__u")).select(*keep, "__u.*")
+
+
+def array_to_indicators(
+    df: DataFrame, column: str, values: Sequence[str], *, true_false=("Yes", "No"), prefix: str | None = None
+) -> DataFrame:
+    """One indicator column per known array element; rows with empty or NULL arrays are kept.
+
+    Column names are the lower-snake-case value, optionally prefixed.  The
+    vocabulary is an argument so the set of output columns is fixed.
+    """
+    def name(v: str) -> str:
+        base = re.sub(r"[^0-9a-z]+", "_", v.lower()).strip("_")
+        return f"{prefix}_{base}" if prefix else base
+
+    return df.withColumns(
+        {
+            name(v): F.when(F.coalesce(F.array_contains(F.col(column), F.lit(v)), F.lit(False)), F.lit(true_false[0]))
+            .otherwise(F.lit(true_false[1]))
+            for v in values
+        }
+    )
+
+
+def json_to_array(column: str, element_type: str = "string"):
+    """Parse JSON text into an array (NULL when it does not parse)."""
+    return F.from_json(F.col(column), f"array<{element_type}>")
+
+
+def array_to_text(column: str, sep: str = ";"):
+    return F.array_join(F.col(column), sep)
+
+
+def concat_family(df: DataFrame, prefix: str, out: str, sep: str = "") -> DataFrame:
+    """Concatenate same-prefix columns in name order; NULL if any is NULL."""
+    cols = sorted(c for c in df.columns if c.startswith(prefix))
+    joined = F.concat(*[F.col(c).cast("string") for i, c in enumerate(cols)]) if not sep else F.when(
+        ~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]), F.concat_ws(sep, *cols)
+    )
+    return df.withColumn(out, joined)
+
+
+def collapse_multivalue(column: str, check: Sequence[str], if_listed: str, if_not_listed: str, sep: str = ";"):
+    """Replace a multi-valued cell by one of two labels by whether it holds a listed value; single values stay."""
+    c = F.col(column)
+    parts = F.transform(F.split(c, re.escape(sep)), lambda s: F.trim(s))
+    multi = F.size(parts) > 1
+    listed = F.arrays_overlap(parts, F.array(*[F.lit(v) for v in check]))
+    return F.when(multi & listed, F.lit(if_listed)).when(multi, F.lit(if_not_listed)).otherwise(c)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import dates as D
 from panelkit.functions import predicates as P
 from panelkit.functions import text as X
+from panelkit.operators import reports as R
 from panelkit.operators import reshape
 from panelkit.plans.tables import table, visits_once
 
@@ -191,29 +190,26 @@ def response_status(spark: SparkSession, root: str, *, as_of: str = "2022-09-01
 
 def count_option(spark: SparkSession, root: str, *, columns=("work_status", "think_had_covid")) -> DataFrame:
     """Occurrences of each value (NULL included) of the chosen answers, over all rows."""
-    v = table(spark, root, "visits")
-    stacked = reduce(
-        DataFrame.unionByName,
-        [v.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns],
-    )
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return R.count_options(table(spark, root, "visits"), columns)
 
 
 def grouped_summary(spark: SparkSession, root: str) -> DataFrame:
     """Visits, participants, latest visit and mean dose count per version and status."""
-    v = table(spark, root, "visits")
-    return v.groupBy("questionnaire_version", "visit_status").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("participant_id").alias("n_participants"),
-        F.max("visit_datetime").alias("last_visit"),
-        F.avg("vaccine_doses").alias("mean_doses"),
+    return R.grouped_summary(
+        table(spark, root, "visits"),
+        ["questionnaire_version", "visit_status"],
+        [
+            ("count", "*", "n_rows"),
+            ("count_distinct", "participant_id", "n_participants"),
+            ("max", "visit_datetime", "last_visit"),
+            ("mean", "vaccine_doses", "mean_doses"),
+        ],
     )
 
 
 def collapse_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct visits row with the number of identical copies."""
-    v = table(spark, root, "visits")
-    return v.groupBy(*v.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return R.collapse_duplicates(table(spark, root, "visits"))
 
 
 def uniqueness_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -161,3 +161,15 @@ def write_sample_files(sample: DataFrame, folder: str, *, rows_per_file: int = 5
 def default_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
 
+
+
+def read_snapshot(spark: SparkSession, path: str, snapshot_column: str | None = None) -> DataFrame:
+    """A table, or only its latest snapshot when it is partitioned by ``snapshot_column``.
+
+    The latest value is a scalar subquery, so partition pruning applies to the scan.
+    """
+    df = spark.read.parquet(path)
+    if snapshot_column is None:
+        return df
+    latest = df.select(F.max(snapshot_column)).scalar()
+    return df.where(F.col(snapshot_column) == latest)

@@ -184,6 +184,27 @@ def _reverse_frames(partition: Sequence[str], order: Sequence[str]):
     return rev.rowsBetween(Window.unboundedPreceding, -1), rev.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+_HOT_CACHE: dict = {}
+_HOT_CACHE_SIZE = 64
+
+
+def _hot_rows(hot_stats: DataFrame, cache_key):
+    """Collect the (bounded) hot-entity statistics, memoised per explicit source plan.
+
+    Statistics from a named source (such as the raw visits table) are shared
+    by every scan over it in a session.  A stale memo cannot change results:
+    block numbers stay monotone in time, so only the balance of the split
+    could suffer.
+    """
+    if cache_key is None:
+        return hot_stats.collect()
+    if cache_key not in _HOT_CACHE:
+        if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
+            _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
+        _HOT_CACHE[cache_key] = hot_stats.collect()
+    return _HOT_CACHE[cache_key]
+
+
 def _rows_per_block(df: DataFrame, panel: Panel, rows_per_block: int | None) -> int:
     if rows_per_block:
         return int(rows_per_block)
@@ -233,7 +254,8 @@ def scan(
             F.greatest(F.ceil((F.col(f"{_P}hi") - F.col(lo) + 1) / blocks), F.lit(1)).cast("long").alias(width),
         )
     )
-    hot_rows = hot_stats.collect()
+    hot_rows = _hot_rows(hot_stats, cache_key=(source.semanticHash(), tuple(ent), order[0], limit)
+                         if hot_source is not None else None)
     if not hot_rows:
         return _plain_scan(df, panel, aggs)
     stats = df.sparkSession.createDataFrame(hot_rows, hot_stats.schema)

@@ -13,13 +13,14 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def file_date(path) -> Column:
+def file_date(path, *, whole_path: bool = False) -> Column:
     """Midnight of the last ``_yyyyMMdd`` / ``_yyyy-MM-dd`` stamp in a file name.
 
-    Only the part after the last ``/`` is searched.  NULL when there is no
-    stamp or it is not a real date.
+    Only the part after the last ``/`` is searched unless ``whole_path``
+    (for writers that name folders, not files, by date).  NULL when there is
+    no stamp or it is not a real date.
     """
-    name = F.substring_index(_c(path), "/", -1)
+    name = _c(path) if whole_path else F.substring_index(_c(path), "/", -1)
     y = F.regexp_extract(name, FILE_DATE_PATTERN, 1)
     m = F.regexp_extract(name, FILE_DATE_PATTERN, 2)
     d = F.regexp_extract(name, FILE_DATE_PATTERN, 3)

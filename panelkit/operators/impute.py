@@ -12,7 +12,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit import panel as pk
 from panelkit.functions.random import hash_uniform
+from panelkit.panel import Panel
 from panelkit.sources.storage import materialize
 
 
@@ -221,9 +223,12 @@ def impute_nearest_donor(
         F.array_sort(F.collect_list(F.struct("__hi", "__v"))).alias("__ranges")
     )
     ru = hash_uniform(seed, f"slot:{column}", key)
-    recipients = df.where(F.col(column).isNull()).withColumn(
-        "__slot", F.row_number().over(Window.partitionBy(*covariates).orderBy(ru, key))
+    recipients = df.where(F.col(column).isNull()).withColumns(
+        {"__ukey": F.floor(ru * F.lit(4294967296.0)).cast("long"), "__pkey": F.col(key).cast("string")}
     )
+    # Random order of recipients within a profile; the panel scan splits very large profiles.
+    recipients = pk.scan(recipients, Panel(list(covariates), ("__ukey", "__pkey")), [pk.row_number("__slot")])
+    recipients = recipients.drop("__ukey", "__pkey")
     recipients = recipients.join(
         ranges, [recipients[c].eqNullSafe(ranges[c]) for c in covariates], "left"
     ).select(recipients["*"], "__ranges")

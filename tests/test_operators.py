@@ -96,3 +96,17 @@ def test_failures_in_rule_order_and_null_passes(spark):
     out = validate.annotate_failures(df, [("a missing", F.col("a").isNull()), ("b big", F.col("b") > 3)])
     got = [r.errors for r in out.collect()]
     assert got == [[], ["a missing", "b big"]]
+
+
+def test_donor_quotas_hold_when_profiles_are_split(spark):
+    # Made-up pool as above; a tiny block size forces the recipients' ranking to be split.
+    rows = [(f"d{i}", "p", "x" if i < 4 else "y") for i in range(6)] + [(f"r{i}", "p", None) for i in range(9)]
+    df = spark.createDataFrame(rows, "uid string, grp string, v string")
+    spark.conf.set("panelkit.panel.rowsPerBlock", "2")
+    try:
+        out = impute.impute_nearest_donor(df, "v", ["grp"], key="uid", seed=1)
+        got = {r.v: r.n for r in out.where(F.col("uid").startswith("r")).groupBy("v").agg(F.count("*").alias("n")).collect()}
+    finally:
+        spark.conf.unset("panelkit.panel.rowsPerBlock")
+    assert sum(got.values()) == 9 and None not in got
+    assert abs(got.get("x", 0) - 6) <= 1 and abs(got.get("y", 0) - 3) <= 1

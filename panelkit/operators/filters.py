@@ -95,3 +95,32 @@ def filter_keep_one(df: DataFrame, keep: Column, group_by: Sequence[str], order:
     first = d.groupBy(*group_by).agg(F.min(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("__row"))).alias("__m"))
     fallback = first.join(any_pass, list(group_by)).where(~F.col("__any")).select("__m.__row.*")
     return d.where("__keep").drop("__keep").unionByName(fallback)
+
+
+def fill_skipped_answers(
+    df: DataFrame, block: Sequence[str], default, *, gate: str | None = None, gate_values: Sequence = ()
+) -> DataFrame:
+    """In a question block, NULL becomes ``default`` when the gate has one of ``gate_values``
+    or any other question of the block is answered (the question was skipped, not unasked)."""
+    answered = [F.col(c).isNotNull() for c in block]
+    any_answered = answered[0]
+    for a in answered[1:]:
+        any_answered = any_answered | a
+    gated = F.coalesce(F.col(gate).isin(list(gate_values)), F.lit(False)) if gate else F.lit(False)
+    return df.withColumns(
+        {c: F.when(F.col(c).isNull() & (gated | any_answered), F.lit(default)).otherwise(F.col(c)) for c in block}
+    )
+
+
+def fill_nulls(column: str, value=0, *, floating: bool = False) -> Column:
+    """NULL (and NaN when ``floating``) becomes a constant."""
+    c = F.col(column)
+    if floating:
+        c = F.when(F.isnan(c), F.lit(None)).otherwise(c)
+    return F.coalesce(c, F.lit(value))
+
+
+def null_before_date(df: DataFrame, columns: Sequence[str], date_column: str, date: str) -> DataFrame:
+    """NULL answers recorded before the question existed (``date_column`` before ``date``)."""
+    before = F.col(date_column) < F.lit(date).cast("timestamp_ntz")
+    return df.withColumns({c: F.when(~F.coalesce(before, F.lit(False)), F.col(c)) for c in columns})

@@ -42,3 +42,26 @@ def test_latest_detail_first_wins_ties(spark):
     df = spark.createDataFrame([(t, "x", t, "y"), (None, "x", t, "y")], "d1 timestamp_ntz, v1 string, d2 timestamp_ntz, v2 string")
     got = [r[0] for r in df.select(R.latest_detail([("d1", "v1"), ("d2", "v2")])).collect()]
     assert got == ["x", "y"]
+
+
+def test_fill_skipped_and_before_date(spark):
+    df = spark.createDataFrame(
+        [("Yes", None, "x", "2021-01-01"), (None, None, None, "2019-01-01"), ("No", None, None, "2021-01-01")],
+        "gate string, a string, b string, d string",
+    ).withColumn("d", F.col("d").cast("timestamp_ntz"))
+    out = filters.fill_skipped_answers(df, ["a", "b"], "No", gate="gate", gate_values=["No"])
+    assert [(r.a, r.b) for r in out.collect()] == [("No", "x"), (None, None), ("No", "No")]
+    nulled = filters.null_before_date(df, ["gate"], "d", "2020-01-01")
+    assert [r.gate for r in nulled.collect()] == ["Yes", None, "No"]
+
+
+def test_window_probes(spark):
+    from panelkit.operators import windows
+    from panelkit.panel import Panel
+
+    df = spark.createDataFrame([(1, 1, None), (1, 2, "a"), (1, 3, "b"), (2, 1, None)], "e int, t int, v string")
+    p = Panel("e", ("t",))
+    got = {(r.e, r.t): r.nulls for r in windows.all_null_in_entity(df, p, "v", "nulls").collect()}
+    assert got == {(1, 1): False, (1, 2): False, (1, 3): False, (2, 1): True}
+    after = {(r.e, r.t): r.f for r in windows.first_value_after(df, p, "v", 2, "f").collect()}
+    assert after == {(1, 1): "b", (1, 2): "b", (1, 3): "b", (2, 1): None}

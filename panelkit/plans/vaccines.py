@@ -84,7 +84,7 @@ def running_flags(groups: DataFrame, max_doses: int = 3) -> DataFrame:
 
 def running_dose_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Within each dose group, whether three doses were reached and whether a report could be early."""
-    g = running_flags(dose_groups(vaccine_reports(visits_once(spark, root))))
+    g = running_flags(materialize(dose_groups(vaccine_reports(_vaccination_visits(spark, root)))))
     return g.select("visit_id", F.col("slot").cast("int").alias("slot"), "reached_three", "could_be_early")
 
 
@@ -149,7 +149,7 @@ def plausibility_rank(vtype, doses, reached, early) -> F.Column:
 
 def report_plausibility(spark: SparkSession, root: str) -> DataFrame:
     """Plausibility rank 1-5 of each dated vaccination report."""
-    g = running_flags(dose_groups(vaccine_reports(visits_once(spark, root))))
+    g = running_flags(materialize(dose_groups(vaccine_reports(_vaccination_visits(spark, root)))))
     return g.select(
         "visit_id", F.col("slot").cast("int").alias("slot"), "participant_id", "dose_group", "vaccine_type",
         "vaccine_doses", "reached_three", "could_be_early",
@@ -245,7 +245,7 @@ def _vaccination_visits(spark: SparkSession, root: str) -> DataFrame:
 def best_dose_report(spark: SparkSession, root: str) -> DataFrame:
     """The best-supported vaccination report of each participant dose group."""
     v = _vaccination_visits(spark, root)
-    g = running_flags(dose_groups(drop_contradicted(vaccine_reports(v), v)))
+    g = running_flags(materialize(dose_groups(drop_contradicted(vaccine_reports(v), v))))
     g = g.withColumn("plausibility", plausibility_rank("vaccine_type", "vaccine_doses", "reached_three", "could_be_early"))
     return best_reports(g)
 
@@ -257,7 +257,7 @@ def dose_history(spark: SparkSession, root: str) -> DataFrame:
     """
     v = _vaccination_visits(spark, root)
     reports = classify.code_product_text(vaccine_reports(v))
-    g = running_flags(dose_groups(drop_contradicted(reports, v)))
+    g = running_flags(materialize(dose_groups(drop_contradicted(reports, v))))
     g = g.withColumn("plausibility", plausibility_rank("vaccine_type", "vaccine_doses", "reached_three", "could_be_early"))
     best = materialize(best_reports(g))
     numbered = pk.scan(best, Panel("participant_id", ("vaccine_date", "dose_group")), [pk.row_number("dose_number")])

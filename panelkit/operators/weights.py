@@ -56,7 +56,8 @@ def scale_to_population(
     sums = df.groupBy(area).agg(F.sum(weight).alias("__sw"))
     d = df.join(sums, area, "left")
     scaled = F.when(F.col("__sw") != 0, F.col(weight) * F.col(population) / F.col("__sw"))
-    return d.withColumn(out, scaled.cast("decimal(38,20)")).drop("__sw")
+    # Rounded to 12 places before widening, so the decimal does not depend on how a double is printed.
+    return d.withColumn(out, scaled.cast("decimal(38,12)").cast("decimal(38,20)")).drop("__sw")
 
 
 def tranche_factors(

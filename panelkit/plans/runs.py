@@ -119,3 +119,33 @@ def run_incremental_load(
     )
     sinks.append_ledger(ledger_rows, ledger_path)
     return entries
+
+
+def run_lab_result_ingest(spark: SparkSession, root: str, out: str, *, run_id: str | None = None) -> None:
+    """Write the swab and blood result tables and one ledger row per source file of each."""
+    from panelkit.plans import labs
+
+    run_id = run_id or sinks.default_run_id()
+    ledger = os.path.join(out, "ledger")
+    for name, job, raw in (
+        ("swab_results", labs.ingest_swab_results, "swab_results"),
+        ("blood_results", labs.ingest_blood_results, "blood_results"),
+    ):
+        sinks.write_table(job(spark, root), os.path.join(out, name))
+        sinks.append_ledger(sinks.ledger_entries(table(spark, root, raw), run_id=run_id, dataset_name=name), ledger)
+
+
+def run_register_ingest(spark: SparkSession, root: str, out: str, *, run_id: str | None = None) -> None:
+    """Write the cleaned participant register and log its row count for the run."""
+    reg = ingest.ingest_participant_register(spark, root)
+    sinks.write_table(reg, os.path.join(out, "participant_register"))
+    log = reg.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(run_id or sinks.default_run_id()).alias("run_id"),
+        F.lit("participant_register").alias("dataset_name"),
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("timestamp_ntz").alias("file_date"),
+        F.col("row_count").cast("long"),
+        F.lit(None).cast("string").alias("error"),
+        F.lit(False).alias("reprocess"),
+    )
+    sinks.append_ledger(log, os.path.join(out, "ledger"))

@@ -54,3 +54,14 @@ def test_translations_apply_only_to_unchanged_text(spark):
     )
     got = {r.visit_id: r.work_main_job_title for r in runs.apply_translations(visits, tr).collect()}
     assert got == {"v1": "Teacher", "v2": "Nyrs"}
+
+
+def test_lab_and_register_runs_log_their_rows(spark, sf001):
+    out = _fresh()
+    runs.run_lab_result_ingest(spark, sf001, out, run_id="r")
+    runs.run_register_ingest(spark, sf001, out, run_id="r")
+    led = spark.read.parquet(os.path.join(out, "ledger"))
+    swab_rows = spark.read.parquet(f"{sf001}/swab_results.parquet").count()
+    assert led.where("dataset_name = 'swab_results'").agg(F.sum("row_count")).first()[0] == swab_rows
+    reg = spark.read.parquet(os.path.join(out, "participant_register")).count()
+    assert led.where("dataset_name = 'participant_register'").first()["row_count"] == reg

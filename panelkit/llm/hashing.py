@@ -71,3 +71,12 @@ def covered(marks: np.ndarray, width: int, length: int) -> np.ndarray:
     steps[starts] += 1
     np.subtract.at(steps, starts + width, 1)
     return np.cumsum(steps[:length]) > 0
+
+
+def words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and length of every word of a text: every run of characters that are not blanks."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = ~((codes == 32) | ((codes >= 9) & (codes <= 13)))
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    return mix(slices(prefix_sums(codes), starts, ends)), ends - starts

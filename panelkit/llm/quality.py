@@ -27,12 +27,8 @@ SCHEMA = (
 
 def measure(text: str, run_limits: dict[int, float], line_limit: float) -> tuple:
     """The measures of one text, in the order of ``SCHEMA`` without the id."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = ~((codes == 32) | ((codes >= 9) & (codes <= 13)))
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    lengths, n = ends - starts, len(starts)
-    chars = int(lengths.sum())
+    words, lengths = hashing.words(text)
+    chars, n = int(lengths.sum()), len(words)
 
     seen: set[str] = set()
     dup_lines = dup_chars = 0
@@ -43,7 +39,6 @@ def measure(text: str, run_limits: dict[int, float], line_limit: float) -> tuple
         elif line.strip(BLANK):
             seen.add(line)
 
-    words = hashing.mix(hashing.slices(hashing.prefix_sums(codes), starts, ends))
     sums = hashing.prefix_sums(words)
     triples = hashing.windows(sums, 3)
     repeat_words = 0

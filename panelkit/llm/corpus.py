@@ -50,6 +50,17 @@ def map_rows(
     return df.mapInArrow(run, fields)
 
 
+def keep_texts(docs: DataFrame, wanted: Callable[[str], bool]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is wanted, with all their columns; a null text is judged as an empty one."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([wanted(text.as_py() or "") for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema

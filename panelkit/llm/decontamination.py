@@ -7,14 +7,15 @@ So shared q-grams are counted in overlapping bands of diagonals, and only region
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import hashing
-from panelkit.llm.corpus import documents, map_rows
+from panelkit.llm.corpus import documents, keep_texts, map_rows
 
 Q = 8
 #: Edits allowed for each character of a passage.
@@ -138,16 +139,37 @@ def find_passages(
     and lower case count as equal. A row stands for one benchmark text in one document, with the place of its closest
     passage. Null texts, and benchmark texts under ``MIN_CHARACTERS``, match nothing.
     """
+    schema = "doc_id bigint, item_id bigint, start int, end int, edits int"
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    found = [map_rows(texts, _searcher(p), schema) for p in indexes(benchmark, q, error_rate, passage, block_characters)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def indexes(
+    benchmark: DataFrame,
+    q: int = Q,
+    error_rate: float = ERROR_RATE,
+    passage: int = PASSAGE,
+    block_characters: int = BLOCK_CHARACTERS,
+) -> Iterator[Passages]:
+    """Indexes of all benchmark texts, each of about ``block_characters`` at most."""
     items = benchmark.select("item_id", "text").where(F.length("text") >= MIN_CHARACTERS).distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_characters)
-    schema = "doc_id bigint, item_id bigint, start int, end int, edits int"
-    found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        passages = Passages([(r.item_id, r.text) for r in mine.collect()], q, error_rate, passage)
-        part = map_rows(docs.select(F.col("doc_id").cast("bigint"), "text"), _searcher(passages), schema)
-        found = part if block == 0 else found.union(part)
-    return found
+        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        if mine:
+            yield Passages([(r.item_id, r.text) for r in mine], q, error_rate, passage)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage."""
+    for passages in indexes(benchmark):
+        docs = keep_texts(docs, _free_of(passages))
+    return docs
+
+
+def _free_of(passages: Passages) -> Callable[[str], bool]:
+    return lambda text: not passages.search(text)
 
 
 def _searcher(passages: Passages):

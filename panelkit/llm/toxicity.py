@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.corpus import documents, in_fold, map_rows
+from panelkit.llm.corpus import documents, in_fold, keep_texts, map_rows
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are terms beside whole words: they catch derived and compound forms.
@@ -224,6 +224,11 @@ def score(docs: DataFrame, model: Model, k: int = 15) -> DataFrame:
     )
 
 
+def drop_toxic(docs: DataFrame, model: Model, k: int = 15) -> DataFrame:
+    """The rows of ``docs`` whose text is not predicted to be toxic."""
+    return keep_texts(docs, lambda text: model.score(text, k)[0] < 0.5)
+
+
 def learn(spark: SparkSession, root: str, docs: DataFrame) -> Model:
     """A model from the labels outside the held-out fold."""
     return fit(docs, spark.read.parquet(f"{root}/labels.parquet").where(~in_fold(F.col("doc_id"))))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.corpus import documents, in_fold, keep_texts, map_rows
+from panelkit.sources.storage import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are terms beside whole words: they catch derived and compound forms.
@@ -69,7 +70,7 @@ class Neighbours:
     weights cannot reach the k-th nearest example found.
     """
 
-    def __init__(self, rows: list[tuple[int, int, list[int], list[float]]], terms: int, block: int = 64):
+    def __init__(self, rows: list[tuple[int, int, list[int], list[float]]], terms: int, block: int = 512):
         entries: dict[tuple, list] = {}
         for key, label, places, weights in sorted(rows):
             entry = entries.setdefault((*places, *(round(w, 9) for w in weights)), [key, 0, 0, places, weights])
@@ -78,6 +79,7 @@ class Neighbours:
         # Entries with the same leading term stand together, so that a query meets its neighbours in few blocks.
         order = sorted(entries.values(), key=lambda e: (e[3][int(np.argmax(e[4]))] if e[3] else -1, e[3], e[4]))
         self.keys, self.sizes, self.toxic = ([e[i] for e in order] for i in range(3))
+        self.alone = {e[3][0]: i for i, e in enumerate(order) if len(e[3]) == 1}
         self.block, blocks = block, -(-len(order) // block)
         self.highest = np.zeros((terms, blocks))
         postings: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
@@ -94,6 +96,10 @@ class Neighbours:
         """(cosine, entry, examples taken) from the nearest on, until k examples are taken; ties go by entry."""
         if not places or not self.keys:
             return []
+        if len(places) == 1 and places[0] in self.alone:  # an entry of the same direction
+            entry = self.alone[places[0]]
+            if self.sizes[entry] >= k:
+                return [(1.0, entry, k)]
         bounds = np.array(weights) @ self.highest[places]
         best: list[tuple[float, int]] = []
         least = 0.0
@@ -147,14 +153,15 @@ def fit(
 ) -> Model:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    About ``max_examples`` labelled documents are used, chosen by a hash of their id. The terms are the
-    ``max_terms`` with the highest chi-squared association with the label, of at least ``min_association``; their
-    document frequencies are counted over all of ``docs``. Null labels, and labels without a document, are left out.
+    About ``max_examples`` labelled documents are used, chosen by a hash of their id. Of copies, one is used. The
+    terms are the ``max_terms`` with the highest chi-squared association with toxic texts, of at least
+    ``min_association``; their document frequencies are counted over all of ``docs``. Null labels, and labels without a document, are left out.
     """
     labels = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_examples / max(1, labels.count()))
     picked = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) < int(share * 1_000_000))
     examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text")
+    examples = materialize(examples.dropDuplicates(["text"]))  # copies would pass for evidence
 
     def terms(rows: Iterable[tuple]) -> Iterator[tuple]:
         held: dict[str, list[int]] = {}
@@ -176,7 +183,7 @@ def fit(
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((a + b >= min_examples) & (a + b < toxic + clean) & F.lit(toxic * clean > 0))
-        .where(association >= min_association)
+        .where((association >= min_association) & (a * (toxic + clean) > 2 * toxic * (a + b)))
         .orderBy(association.desc(), "term")
         .limit(max_terms)
     )

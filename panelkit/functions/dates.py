@@ -13,6 +13,16 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def parse_timestamp(text: Column, pattern: str) -> Column:
+    """A timestamp without a zone, exactly as written; NULL if the text does not match the pattern.
+
+    The text is read as UTC and turned into seconds, so no time is moved by the session zone's daylight saving.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(f"{pattern}xxx"))
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def file_date(path, *, whole_path: bool = False) -> Column:
     """Midnight of the last ``_yyyyMMdd`` / ``_yyyy-MM-dd`` stamp in a file name.
 
@@ -118,7 +128,7 @@ def add_months_clamped(ts, months: int) -> Column:
 
 def hours_between(start, end) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end)) / F.lit(3600.0)
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(3_600_000_000.0)
 
 
 def outside_interval_flag(value, low, high) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.joins import spread_nulls
 from panelkit.functions.text import squash_upper
 
 
@@ -46,8 +47,9 @@ def classify_distinct(df: DataFrame, text: Column, out: str, classifier) -> Data
     """Run ``classifier(Column) -> Column`` once per distinct text and join the result back."""
     keyed = df.withColumn("__text", text)
     distinct = keyed.select("__text").where(F.col("__text").isNotNull()).distinct()
-    coded = distinct.withColumn(out, classifier(F.col("__text")))
-    return keyed.join(coded, "__text", "left").drop("__text")
+    coded = distinct.withColumn(out, classifier(F.col("__text"))).withColumnRenamed("__text", "__coded")
+    spread = spread_nulls(F.col("__text"), F.struct(*df.columns))
+    return keyed.join(coded, spread == F.col("__coded"), "left").drop("__text", "__coded")
 
 
 # Vaccine product names in free text, in rule order.  A label with a cut-off

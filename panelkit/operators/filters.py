@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.dates import parse_timestamp
+
 
 def project_rename(df: DataFrame, rename: Mapping[str, str] | None = None, *, keep=None, drop=(), distinct=False):
     """Rename by map (other names unchanged), keep or drop column sets, optionally distinct."""
@@ -28,7 +30,7 @@ def parse_types(df: DataFrame, casts: Mapping[str, str] | None = None, timestamp
     for fmt, names in (timestamps or {}).items():
         for c in names:
             if c in cols:
-                edits[c] = F.try_to_timestamp(F.col(c), F.lit(fmt)).cast("timestamp_ntz")
+                edits[c] = parse_timestamp(F.col(c), fmt)
     return df.withColumns(edits)
 
 

@@ -25,6 +25,14 @@ def null_safe_join(
     return out.drop(*[f"__r_{c}" for c in keys])
 
 
+def spread_nulls(key: Column, by: Column) -> Column:
+    """A text key for left joins in which each NULL becomes a value of its own that matches nothing.
+
+    So rows without a key are dealt over all tasks rather than sent to one.
+    """
+    return F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64(by).cast("string")))
+
+
 def overlay_join(left: DataFrame, right: DataFrame, on: Sequence[str], keep_right_only: bool = False) -> DataFrame:
     """Left join in which non-NULL right values overwrite shared columns."""
     shared = [c for c in right.columns if c in left.columns and c not in on]
@@ -57,10 +65,10 @@ def apply_cell_patches(
     old_value, new_value)`` sets a cell to ``new_value`` (cast to the column
     type, NULL if that fails) where the row's id matches and the cell, as
     text, equals ``old_value`` NULL-safely.  Unknown targets and ids do
-    nothing; repeated identical patches act once; when different patches
-    name the same cell, that cell is left unchanged.  Patches are folded into
-    one map per id and joined once, so the table is scanned once whatever
-    the number of patches.
+    nothing, and a patch whose old value does not match never blocks another;
+    of several that match, the greatest new value is taken.  Patches are
+    folded into one map per id and joined once, so the table is scanned once
+    whatever the number of patches.
     """
     p = patches.where(F.col("id_column_name") == id_column)
     if dataset_name is not None:
@@ -69,11 +77,7 @@ def apply_cell_patches(
     p = p.where(F.col("target_column_name").isin(targets)).select(
         "id", "target_column_name", "old_value", "new_value"
     ).distinct()
-    p = (
-        p.groupBy("id", "target_column_name")
-        .agg(F.count(F.lit(1)).alias("__n"), F.first(F.struct("old_value", "new_value")).alias("__p"))
-        .where(F.col("__n") == 1)
-    )
+    p = p.groupBy("id", "target_column_name").agg(F.collect_list(F.struct("old_value", "new_value")).alias("__p"))
     per_id = p.groupBy(F.col("id").alias("__pid")).agg(
         F.map_from_entries(F.collect_list(F.struct("target_column_name", "__p"))).alias("__patch")
     )
@@ -81,13 +85,16 @@ def apply_cell_patches(
     dtypes = dict(df.dtypes)
     edits = {}
     for c in targets:
-        patch = F.try_element_at(F.col("__patch"), F.lit(c))
-        hit = patch.isNotNull() & F.col(c).cast("string").eqNullSafe(patch["old_value"])
-        new = patch["new_value"] if dtypes[c] == "string" else patch["new_value"].try_cast(dtypes[c])
-        edits[c] = F.when(hit, new).otherwise(F.col(c))
+        hits = _matching_patches(F.try_element_at(F.col("__patch"), F.lit(c)), F.col(c).cast("string"))
+        new = F.array_max(hits)["new_value"]
+        edits[c] = F.when(F.size(hits) > 0, new if dtypes[c] == "string" else new.try_cast(dtypes[c])).otherwise(F.col(c))
     return joined.withColumns(edits).drop("__pid", "__patch")
 
 
+def _matching_patches(patches: Column, cell: Column) -> Column:
+    return F.filter(patches, lambda patch: patch["old_value"].eqNullSafe(cell))
+
+
 def link_full_outer(
     left: DataFrame,
     right: DataFrame,

@@ -19,8 +19,8 @@ def label_newest(df: DataFrame, date_column: str, batch_column: str, out: str =
 def base_weights(
     df: DataFrame, population: str, group_by: Sequence[str], unit: str, previous: str, sample_type: str = "sample_type"
 ) -> DataFrame:
-    """New rows: population / distinct units in the group; previous rows keep ``previous``."""
-    counts = df.groupBy(*group_by).agg(F.count_distinct(unit).alias("__units"))
+    """New rows: population / distinct new units in the group; previous rows keep ``previous``."""
+    counts = df.where(F.col(sample_type) == "new").groupBy(*group_by).agg(F.count_distinct(unit).alias("__units"))
     out = df.join(counts, list(group_by), "left")
     new_w = F.try_divide(F.col(population).cast("double"), F.col("__units"))
     return out.withColumn(
@@ -56,8 +56,7 @@ def scale_to_population(
     sums = df.groupBy(area).agg(F.sum(weight).alias("__sw"))
     d = df.join(sums, area, "left")
     scaled = F.when(F.col("__sw") != 0, F.col(weight) * F.col(population) / F.col("__sw"))
-    # Rounded to 12 places before widening, so the decimal does not depend on how a double is printed.
-    return d.withColumn(out, scaled.cast("decimal(38,12)").cast("decimal(38,20)")).drop("__sw")
+    return d.withColumn(out, scaled.cast("decimal(38,20)")).drop("__sw")
 
 
 def tranche_factors(

@@ -136,13 +136,14 @@ def post_union_cleanup(spark: SparkSession, root: str) -> DataFrame:
 
 
 # (output, work_sector, work_direct_contact) rules; NULL matches only NULL; the last match wins.
+# Any other sector is "No", and a visit without a sector has no category.
 HEALTH_CARE_RULES = (
-    ("No", ["Health care"], ["No"]),
+    ("Yes, health care, not patient-facing", ["Health care"], ["No"]),
     ("Yes, primary or secondary care, patient-facing", ["Health care"], ["Yes"]),
     ("Yes, health care, contact unknown", ["Health care"], [None, "Don't know"]),
 )
 SOCIAL_CARE_RULES = (
-    ("No", ["Social care"], ["No"]),
+    ("Yes, social care, not resident-facing", ["Social care"], ["No"]),
     ("Yes, care or residential home, resident-facing", ["Social care"], ["Yes"]),
     ("Yes, social care, contact unknown", ["Social care"], [None, "Don't know"]),
 )
@@ -155,12 +156,13 @@ def with_combined_answers(v: DataFrame, participants: DataFrame) -> DataFrame:
     v = v.join(p, "participant_id", "left").withColumn("__age", D.age_exact("date_of_birth", "visit_datetime"))
     health = decision_table(HEALTH_CARE_RULES, ["work_sector", "work_direct_contact"], otherwise="No")
     social = decision_table(SOCIAL_CARE_RULES, ["work_sector", "work_direct_contact"], otherwise="No")
-    v = v.withColumns({"work_health_care": health, "work_social_care": social})
+    answered = F.col("work_sector").isNotNull()
+    v = v.withColumns({"work_health_care": F.when(answered, health), "work_social_care": F.when(answered, social)})
     facing = F.col("work_health_care").startswith("Yes, primary") | F.col("work_social_care").startswith("Yes, care")
     age = F.col("__age")
     v = v.withColumn(
         "work_person_facing_now",
-        F.when((age < 16) | (age >= 75), "No").when(facing, "Yes").otherwise("No"),
+        F.when((age < 16) | (age >= 75), "No").when(facing, "Yes").when(F.col("work_sector").isNotNull(), "No"),
     )
     day = F.to_date("visit_datetime")
     hh = (

@@ -230,11 +230,13 @@ LACKING_BY_VERSION = {
 
 
 def per_version_tables(visits: DataFrame) -> list[DataFrame]:
-    """The delivered rows split by questionnaire version, each with only the columns it asked."""
-    return [
-        visits.where(F.col("questionnaire_version") == version).drop(*lacking)
-        for version, lacking in LACKING_BY_VERSION.items()
-    ]
+    """The delivered rows split by questionnaire version, each with only the columns it asked.
+
+    Rows of no known version form the last table and keep all columns.
+    """
+    version = F.col("questionnaire_version")
+    known = F.coalesce(version.isin(*LACKING_BY_VERSION), F.lit(False))
+    return [*(visits.where(version == n).drop(*lacking) for n, lacking in LACKING_BY_VERSION.items()), visits.where(~known)]
 
 
 def union_versions(spark: SparkSession, root: str) -> DataFrame:

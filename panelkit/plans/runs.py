@@ -16,6 +16,7 @@ from panelkit.operators import validate as V
 from panelkit.plans import demographics, ingest, occupation, validation
 from panelkit.plans.tables import table
 from panelkit.sources import labfiles, sinks
+from panelkit.sources.storage import materialize
 
 
 def run_survey_ingest(spark: SparkSession, root: str, out: str, *, run_id: str | None = None) -> None:
@@ -68,8 +69,12 @@ def run_reuse_imputations(df: DataFrame, memo: DataFrame, id_column: str, column
 
 
 def run_memoised_job_coding(spark: SparkSession, root: str, lookup_path: str) -> DataFrame:
-    """Classify only job texts not yet in the lookup and append them with their labels."""
+    """Classify only job texts not yet coded, here or in the stored lookup, and append them with their labels."""
     new = occupation.memoised_job_coding(spark, root)
+    if sinks._exists(spark, lookup_path):
+        known = materialize(spark.read.parquet(lookup_path).select(F.col("job_title").alias("t"), F.col("job_role").alias("r")))
+        same = F.col("job_title").eqNullSafe(F.col("t")) & F.col("job_role").eqNullSafe(F.col("r"))
+        new = new.join(known, same, "left_anti")
     coded = new.select(
         "job_title", "job_role",
         F.array_join(occupation.classify.labels_by_priority(occupation.job_text("job_title", "job_role"),

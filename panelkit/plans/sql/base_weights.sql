@@ -9,8 +9,8 @@ hh AS (SELECT h.*, lk.cur_code, lk.survey_area_code, lk.country_name FROM househ
 t AS (SELECT hh.*, CASE WHEN sample_date = (SELECT max(sample_date) FROM households)
         AND sample_batch = (SELECT max(sample_batch) FROM households) THEN 'new' ELSE 'previous' END AS sample_type
       FROM hh),
-c AS (SELECT survey_area_code, cohort, count(DISTINCT household_id) AS n FROM t GROUP BY 1, 2)
+c AS (SELECT survey_area_code, count(DISTINCT household_id) AS n FROM t WHERE sample_type = 'new' GROUP BY 1)
 SELECT t.household_id, t.survey_area_code, t.cohort, t.sample_type,
   CASE WHEN t.sample_type = 'new' THEN CAST(pop.population AS DOUBLE) / c.n ELSE t.previous_design_weight END
     AS design_weight
-FROM t JOIN c USING (survey_area_code, cohort) LEFT JOIN pop USING (survey_area_code)
+FROM t LEFT JOIN c USING (survey_area_code) LEFT JOIN pop USING (survey_area_code)

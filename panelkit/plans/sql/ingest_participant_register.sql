@@ -1,26 +1,23 @@
 WITH pt AS (
-  SELECT id, target_column_name AS t, any_value(old_value) AS o, any_value(new_value) AS n
+  SELECT id, target_column_name AS t, list({o: old_value, n: new_value} ORDER BY new_value DESC NULLS LAST) AS l
   FROM (SELECT DISTINCT id, target_column_name, old_value, new_value FROM cell_patches
         WHERE dataset_name = 'participant_register' AND id_column_name = 'participant_id')
-  GROUP BY id, target_column_name HAVING count(*) = 1),
+  GROUP BY id, target_column_name),
 p AS (
   SELECT q.participant_id,
-    CASE WHEN hh.id IS NOT NULL AND CAST(q.household_id AS VARCHAR) IS NOT DISTINCT FROM hh.o
-         THEN TRY_CAST(hh.n AS BIGINT) ELSE q.household_id END AS household_id,
-    CASE WHEN st.id IS NOT NULL AND q.participant_status IS NOT DISTINCT FROM st.o THEN st.n
+    CASE WHEN len(list_filter(hh.l, lambda x: x.o IS NOT DISTINCT FROM CAST(q.household_id AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(hh.l, lambda x: x.o IS NOT DISTINCT FROM CAST(q.household_id AS VARCHAR))[1].n AS BIGINT) ELSE q.household_id END AS household_id,
+    CASE WHEN len(list_filter(st.l, lambda x: x.o IS NOT DISTINCT FROM q.participant_status)) > 0 THEN list_filter(st.l, lambda x: x.o IS NOT DISTINCT FROM q.participant_status)[1].n
          ELSE q.participant_status END AS participant_status,
-    CASE WHEN co.id IS NOT NULL AND q.cohort IS NOT DISTINCT FROM co.o THEN co.n ELSE q.cohort END AS cohort,
-    CASE WHEN sx.id IS NOT NULL AND q.sex IS NOT DISTINCT FROM sx.o THEN sx.n ELSE q.sex END AS sex,
-    CASE WHEN et.id IS NOT NULL AND q.ethnicity IS NOT DISTINCT FROM et.o THEN et.n ELSE q.ethnicity END AS ethnicity,
-    q.date_of_birth, q.enrolment_datetime, q.withdrawal_datetime,
-    db.id AS dbid, db.o AS dbo, db.n AS dbn
+    CASE WHEN len(list_filter(co.l, lambda x: x.o IS NOT DISTINCT FROM q.cohort)) > 0 THEN list_filter(co.l, lambda x: x.o IS NOT DISTINCT FROM q.cohort)[1].n ELSE q.cohort END AS cohort,
+    CASE WHEN len(list_filter(sx.l, lambda x: x.o IS NOT DISTINCT FROM q.sex)) > 0 THEN list_filter(sx.l, lambda x: x.o IS NOT DISTINCT FROM q.sex)[1].n ELSE q.sex END AS sex,
+    CASE WHEN len(list_filter(et.l, lambda x: x.o IS NOT DISTINCT FROM q.ethnicity)) > 0 THEN list_filter(et.l, lambda x: x.o IS NOT DISTINCT FROM q.ethnicity)[1].n ELSE q.ethnicity END AS ethnicity,
+    q.date_of_birth, q.enrolment_datetime, q.withdrawal_datetime
   FROM participants q
   LEFT JOIN pt hh ON hh.id = CAST(q.participant_id AS VARCHAR) AND hh.t = 'household_id'
   LEFT JOIN pt st ON st.id = CAST(q.participant_id AS VARCHAR) AND st.t = 'participant_status'
   LEFT JOIN pt co ON co.id = CAST(q.participant_id AS VARCHAR) AND co.t = 'cohort'
   LEFT JOIN pt sx ON sx.id = CAST(q.participant_id AS VARCHAR) AND sx.t = 'sex'
-  LEFT JOIN pt et ON et.id = CAST(q.participant_id AS VARCHAR) AND et.t = 'ethnicity'
-  LEFT JOIN pt db ON db.id = CAST(q.participant_id AS VARCHAR) AND db.t = 'date_of_birth'),
+  LEFT JOIN pt et ON et.id = CAST(q.participant_id AS VARCHAR) AND et.t = 'ethnicity'),
 g AS (
   SELECT *,
     CASE WHEN ethnicity IN ('White British', 'White Irish', 'Any other white background') THEN 'White'

@@ -11,61 +11,61 @@ o AS (SELECT *, row_number() OVER (PARTITION BY
       free_text_comment
       ORDER BY file_date NULLS LAST, source_file) AS rn FROM r),
 k AS (SELECT * EXCLUDE (rn) FROM o WHERE rn = 1),
-pt AS (SELECT id, target_column_name AS t, any_value(old_value) AS o, any_value(new_value) AS n
+pt AS (SELECT id, target_column_name AS t, list({o: old_value, n: new_value} ORDER BY new_value DESC NULLS LAST) AS l
        FROM (SELECT DISTINCT id, target_column_name, old_value, new_value FROM cell_patches
              WHERE dataset_name = 'survey_responses' AND id_column_name = 'visit_id')
-       GROUP BY id, target_column_name HAVING count(*) = 1)
+       GROUP BY id, target_column_name)
 SELECT k.visit_id,
-  CASE WHEN p0.id IS NOT NULL AND CAST(k.participant_id AS VARCHAR) IS NOT DISTINCT FROM p0.o THEN TRY_CAST(p0.n AS BIGINT) ELSE k.participant_id END AS participant_id,
-  CASE WHEN p1.id IS NOT NULL AND CAST(k.household_id AS VARCHAR) IS NOT DISTINCT FROM p1.o THEN TRY_CAST(p1.n AS BIGINT) ELSE k.household_id END AS household_id,
-  CASE WHEN p2.id IS NOT NULL AND CAST(k.questionnaire_version AS VARCHAR) IS NOT DISTINCT FROM p2.o THEN TRY_CAST(p2.n AS INTEGER) ELSE k.questionnaire_version END AS questionnaire_version,
-  CASE WHEN p3.id IS NOT NULL AND strftime(k.visit_datetime, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p3.o THEN TRY_CAST(p3.n AS TIMESTAMP) ELSE k.visit_datetime END AS visit_datetime,
-  CASE WHEN p4.id IS NOT NULL AND k.visit_status IS NOT DISTINCT FROM p4.o THEN p4.n ELSE k.visit_status END AS visit_status,
-  CASE WHEN p5.id IS NOT NULL AND k.window_id IS NOT DISTINCT FROM p5.o THEN p5.n ELSE k.window_id END AS window_id,
-  CASE WHEN p6.id IS NOT NULL AND strftime(k.window_start, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p6.o THEN TRY_CAST(p6.n AS TIMESTAMP) ELSE k.window_start END AS window_start,
-  CASE WHEN p7.id IS NOT NULL AND strftime(k.window_end, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p7.o THEN TRY_CAST(p7.n AS TIMESTAMP) ELSE k.window_end END AS window_end,
-  CASE WHEN p8.id IS NOT NULL AND strftime(k.form_start_datetime, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p8.o THEN TRY_CAST(p8.n AS TIMESTAMP) ELSE k.form_start_datetime END AS form_start_datetime,
-  CASE WHEN p9.id IS NOT NULL AND strftime(k.survey_completed_datetime, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p9.o THEN TRY_CAST(p9.n AS TIMESTAMP) ELSE k.survey_completed_datetime END AS survey_completed_datetime,
-  CASE WHEN p10.id IS NOT NULL AND CAST(k.survey_flushed AS VARCHAR) IS NOT DISTINCT FROM p10.o THEN TRY_CAST(p10.n AS BOOLEAN) ELSE k.survey_flushed END AS survey_flushed,
-  CASE WHEN p11.id IS NOT NULL AND k.swab_sample_barcode IS NOT DISTINCT FROM p11.o THEN p11.n ELSE k.swab_sample_barcode END AS swab_sample_barcode,
-  CASE WHEN p12.id IS NOT NULL AND k.swab_barcode_correct IS NOT DISTINCT FROM p12.o THEN p12.n ELSE k.swab_barcode_correct END AS swab_barcode_correct,
-  CASE WHEN p13.id IS NOT NULL AND k.swab_barcode_entered IS NOT DISTINCT FROM p13.o THEN p13.n ELSE k.swab_barcode_entered END AS swab_barcode_entered,
-  CASE WHEN p14.id IS NOT NULL AND k.blood_sample_barcode IS NOT DISTINCT FROM p14.o THEN p14.n ELSE k.blood_sample_barcode END AS blood_sample_barcode,
-  CASE WHEN p15.id IS NOT NULL AND strftime(k.swab_taken_datetime, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p15.o THEN TRY_CAST(p15.n AS TIMESTAMP) ELSE k.swab_taken_datetime END AS swab_taken_datetime,
-  CASE WHEN p16.id IS NOT NULL AND strftime(k.blood_taken_datetime, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p16.o THEN TRY_CAST(p16.n AS TIMESTAMP) ELSE k.blood_taken_datetime END AS blood_taken_datetime,
-  CASE WHEN p17.id IS NOT NULL AND k.work_status IS NOT DISTINCT FROM p17.o THEN p17.n ELSE k.work_status END AS work_status,
-  CASE WHEN p18.id IS NOT NULL AND k.work_main_job_title IS NOT DISTINCT FROM p18.o THEN p18.n ELSE k.work_main_job_title END AS work_main_job_title,
-  CASE WHEN p19.id IS NOT NULL AND k.work_main_job_role IS NOT DISTINCT FROM p19.o THEN p19.n ELSE k.work_main_job_role END AS work_main_job_role,
-  CASE WHEN p20.id IS NOT NULL AND k.work_sector IS NOT DISTINCT FROM p20.o THEN p20.n ELSE k.work_sector END AS work_sector,
-  CASE WHEN p21.id IS NOT NULL AND k.work_direct_contact IS NOT DISTINCT FROM p21.o THEN p21.n ELSE k.work_direct_contact END AS work_direct_contact,
-  CASE WHEN p22.id IS NOT NULL AND k.symptom_fever IS NOT DISTINCT FROM p22.o THEN p22.n ELSE k.symptom_fever END AS symptom_fever,
-  CASE WHEN p23.id IS NOT NULL AND k.symptom_cough IS NOT DISTINCT FROM p23.o THEN p23.n ELSE k.symptom_cough END AS symptom_cough,
-  CASE WHEN p24.id IS NOT NULL AND k.symptom_fatigue IS NOT DISTINCT FROM p24.o THEN p24.n ELSE k.symptom_fatigue END AS symptom_fatigue,
-  CASE WHEN p25.id IS NOT NULL AND k.symptom_loss_of_taste IS NOT DISTINCT FROM p25.o THEN p25.n ELSE k.symptom_loss_of_taste END AS symptom_loss_of_taste,
-  CASE WHEN p26.id IS NOT NULL AND k.symptom_headache IS NOT DISTINCT FROM p26.o THEN p26.n ELSE k.symptom_headache END AS symptom_headache,
-  CASE WHEN p27.id IS NOT NULL AND k.symptoms_selected IS NOT DISTINCT FROM p27.o THEN p27.n ELSE k.symptoms_selected END AS symptoms_selected,
-  CASE WHEN p28.id IS NOT NULL AND k.think_had_covid IS NOT DISTINCT FROM p28.o THEN p28.n ELSE k.think_had_covid END AS think_had_covid,
-  CASE WHEN p29.id IS NOT NULL AND strftime(k.think_had_covid_date, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p29.o THEN TRY_CAST(p29.n AS TIMESTAMP) ELSE k.think_had_covid_date END AS think_had_covid_date,
-  CASE WHEN p30.id IS NOT NULL AND k.contact_known_type IS NOT DISTINCT FROM p30.o THEN p30.n ELSE k.contact_known_type END AS contact_known_type,
-  CASE WHEN p31.id IS NOT NULL AND strftime(k.contact_known_date, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p31.o THEN TRY_CAST(p31.n AS TIMESTAMP) ELSE k.contact_known_date END AS contact_known_date,
-  CASE WHEN p32.id IS NOT NULL AND CAST(k.vaccine_doses AS VARCHAR) IS NOT DISTINCT FROM p32.o THEN TRY_CAST(p32.n AS INTEGER) ELSE k.vaccine_doses END AS vaccine_doses,
-  CASE WHEN p33.id IS NOT NULL AND k.vaccine_type_1 IS NOT DISTINCT FROM p33.o THEN p33.n ELSE k.vaccine_type_1 END AS vaccine_type_1,
-  CASE WHEN p34.id IS NOT NULL AND k.vaccine_type_other_1 IS NOT DISTINCT FROM p34.o THEN p34.n ELSE k.vaccine_type_other_1 END AS vaccine_type_other_1,
-  CASE WHEN p35.id IS NOT NULL AND strftime(k.vaccine_date_1, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p35.o THEN TRY_CAST(p35.n AS TIMESTAMP) ELSE k.vaccine_date_1 END AS vaccine_date_1,
-  CASE WHEN p36.id IS NOT NULL AND k.vaccine_type_2 IS NOT DISTINCT FROM p36.o THEN p36.n ELSE k.vaccine_type_2 END AS vaccine_type_2,
-  CASE WHEN p37.id IS NOT NULL AND k.vaccine_type_other_2 IS NOT DISTINCT FROM p37.o THEN p37.n ELSE k.vaccine_type_other_2 END AS vaccine_type_other_2,
-  CASE WHEN p38.id IS NOT NULL AND strftime(k.vaccine_date_2, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p38.o THEN TRY_CAST(p38.n AS TIMESTAMP) ELSE k.vaccine_date_2 END AS vaccine_date_2,
-  CASE WHEN p39.id IS NOT NULL AND k.vaccine_type_3 IS NOT DISTINCT FROM p39.o THEN p39.n ELSE k.vaccine_type_3 END AS vaccine_type_3,
-  CASE WHEN p40.id IS NOT NULL AND k.vaccine_type_other_3 IS NOT DISTINCT FROM p40.o THEN p40.n ELSE k.vaccine_type_other_3 END AS vaccine_type_other_3,
-  CASE WHEN p41.id IS NOT NULL AND strftime(k.vaccine_date_3, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p41.o THEN TRY_CAST(p41.n AS TIMESTAMP) ELSE k.vaccine_date_3 END AS vaccine_date_3,
-  CASE WHEN p42.id IS NOT NULL AND CAST(k.member_age_1 AS VARCHAR) IS NOT DISTINCT FROM p42.o THEN TRY_CAST(p42.n AS INTEGER) ELSE k.member_age_1 END AS member_age_1,
-  CASE WHEN p43.id IS NOT NULL AND CAST(k.member_age_2 AS VARCHAR) IS NOT DISTINCT FROM p43.o THEN TRY_CAST(p43.n AS INTEGER) ELSE k.member_age_2 END AS member_age_2,
-  CASE WHEN p44.id IS NOT NULL AND CAST(k.member_age_3 AS VARCHAR) IS NOT DISTINCT FROM p44.o THEN TRY_CAST(p44.n AS INTEGER) ELSE k.member_age_3 END AS member_age_3,
-  CASE WHEN p45.id IS NOT NULL AND CAST(k.member_age_4 AS VARCHAR) IS NOT DISTINCT FROM p45.o THEN TRY_CAST(p45.n AS INTEGER) ELSE k.member_age_4 END AS member_age_4,
-  CASE WHEN p46.id IS NOT NULL AND k.response_language IS NOT DISTINCT FROM p46.o THEN p46.n ELSE k.response_language END AS response_language,
-  CASE WHEN p47.id IS NOT NULL AND k.free_text_comment IS NOT DISTINCT FROM p47.o THEN p47.n ELSE k.free_text_comment END AS free_text_comment,
-  CASE WHEN p48.id IS NOT NULL AND k.source_file IS NOT DISTINCT FROM p48.o THEN p48.n ELSE k.source_file END AS source_file,
-  CASE WHEN p49.id IS NOT NULL AND strftime(k.file_date, '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM p49.o THEN TRY_CAST(p49.n AS TIMESTAMP) ELSE k.file_date END AS file_date
+  CASE WHEN len(list_filter(p0.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.participant_id AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p0.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.participant_id AS VARCHAR))[1].n AS BIGINT) ELSE k.participant_id END AS participant_id,
+  CASE WHEN len(list_filter(p1.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.household_id AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p1.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.household_id AS VARCHAR))[1].n AS BIGINT) ELSE k.household_id END AS household_id,
+  CASE WHEN len(list_filter(p2.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.questionnaire_version AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p2.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.questionnaire_version AS VARCHAR))[1].n AS INTEGER) ELSE k.questionnaire_version END AS questionnaire_version,
+  CASE WHEN len(list_filter(p3.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.visit_datetime, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p3.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.visit_datetime, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.visit_datetime END AS visit_datetime,
+  CASE WHEN len(list_filter(p4.l, lambda x: x.o IS NOT DISTINCT FROM k.visit_status)) > 0 THEN list_filter(p4.l, lambda x: x.o IS NOT DISTINCT FROM k.visit_status)[1].n ELSE k.visit_status END AS visit_status,
+  CASE WHEN len(list_filter(p5.l, lambda x: x.o IS NOT DISTINCT FROM k.window_id)) > 0 THEN list_filter(p5.l, lambda x: x.o IS NOT DISTINCT FROM k.window_id)[1].n ELSE k.window_id END AS window_id,
+  CASE WHEN len(list_filter(p6.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.window_start, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p6.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.window_start, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.window_start END AS window_start,
+  CASE WHEN len(list_filter(p7.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.window_end, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p7.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.window_end, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.window_end END AS window_end,
+  CASE WHEN len(list_filter(p8.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.form_start_datetime, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p8.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.form_start_datetime, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.form_start_datetime END AS form_start_datetime,
+  CASE WHEN len(list_filter(p9.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.survey_completed_datetime, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p9.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.survey_completed_datetime, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.survey_completed_datetime END AS survey_completed_datetime,
+  CASE WHEN len(list_filter(p10.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.survey_flushed AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p10.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.survey_flushed AS VARCHAR))[1].n AS BOOLEAN) ELSE k.survey_flushed END AS survey_flushed,
+  CASE WHEN len(list_filter(p11.l, lambda x: x.o IS NOT DISTINCT FROM k.swab_sample_barcode)) > 0 THEN list_filter(p11.l, lambda x: x.o IS NOT DISTINCT FROM k.swab_sample_barcode)[1].n ELSE k.swab_sample_barcode END AS swab_sample_barcode,
+  CASE WHEN len(list_filter(p12.l, lambda x: x.o IS NOT DISTINCT FROM k.swab_barcode_correct)) > 0 THEN list_filter(p12.l, lambda x: x.o IS NOT DISTINCT FROM k.swab_barcode_correct)[1].n ELSE k.swab_barcode_correct END AS swab_barcode_correct,
+  CASE WHEN len(list_filter(p13.l, lambda x: x.o IS NOT DISTINCT FROM k.swab_barcode_entered)) > 0 THEN list_filter(p13.l, lambda x: x.o IS NOT DISTINCT FROM k.swab_barcode_entered)[1].n ELSE k.swab_barcode_entered END AS swab_barcode_entered,
+  CASE WHEN len(list_filter(p14.l, lambda x: x.o IS NOT DISTINCT FROM k.blood_sample_barcode)) > 0 THEN list_filter(p14.l, lambda x: x.o IS NOT DISTINCT FROM k.blood_sample_barcode)[1].n ELSE k.blood_sample_barcode END AS blood_sample_barcode,
+  CASE WHEN len(list_filter(p15.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.swab_taken_datetime, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p15.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.swab_taken_datetime, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.swab_taken_datetime END AS swab_taken_datetime,
+  CASE WHEN len(list_filter(p16.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.blood_taken_datetime, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p16.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.blood_taken_datetime, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.blood_taken_datetime END AS blood_taken_datetime,
+  CASE WHEN len(list_filter(p17.l, lambda x: x.o IS NOT DISTINCT FROM k.work_status)) > 0 THEN list_filter(p17.l, lambda x: x.o IS NOT DISTINCT FROM k.work_status)[1].n ELSE k.work_status END AS work_status,
+  CASE WHEN len(list_filter(p18.l, lambda x: x.o IS NOT DISTINCT FROM k.work_main_job_title)) > 0 THEN list_filter(p18.l, lambda x: x.o IS NOT DISTINCT FROM k.work_main_job_title)[1].n ELSE k.work_main_job_title END AS work_main_job_title,
+  CASE WHEN len(list_filter(p19.l, lambda x: x.o IS NOT DISTINCT FROM k.work_main_job_role)) > 0 THEN list_filter(p19.l, lambda x: x.o IS NOT DISTINCT FROM k.work_main_job_role)[1].n ELSE k.work_main_job_role END AS work_main_job_role,
+  CASE WHEN len(list_filter(p20.l, lambda x: x.o IS NOT DISTINCT FROM k.work_sector)) > 0 THEN list_filter(p20.l, lambda x: x.o IS NOT DISTINCT FROM k.work_sector)[1].n ELSE k.work_sector END AS work_sector,
+  CASE WHEN len(list_filter(p21.l, lambda x: x.o IS NOT DISTINCT FROM k.work_direct_contact)) > 0 THEN list_filter(p21.l, lambda x: x.o IS NOT DISTINCT FROM k.work_direct_contact)[1].n ELSE k.work_direct_contact END AS work_direct_contact,
+  CASE WHEN len(list_filter(p22.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_fever)) > 0 THEN list_filter(p22.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_fever)[1].n ELSE k.symptom_fever END AS symptom_fever,
+  CASE WHEN len(list_filter(p23.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_cough)) > 0 THEN list_filter(p23.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_cough)[1].n ELSE k.symptom_cough END AS symptom_cough,
+  CASE WHEN len(list_filter(p24.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_fatigue)) > 0 THEN list_filter(p24.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_fatigue)[1].n ELSE k.symptom_fatigue END AS symptom_fatigue,
+  CASE WHEN len(list_filter(p25.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_loss_of_taste)) > 0 THEN list_filter(p25.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_loss_of_taste)[1].n ELSE k.symptom_loss_of_taste END AS symptom_loss_of_taste,
+  CASE WHEN len(list_filter(p26.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_headache)) > 0 THEN list_filter(p26.l, lambda x: x.o IS NOT DISTINCT FROM k.symptom_headache)[1].n ELSE k.symptom_headache END AS symptom_headache,
+  CASE WHEN len(list_filter(p27.l, lambda x: x.o IS NOT DISTINCT FROM k.symptoms_selected)) > 0 THEN list_filter(p27.l, lambda x: x.o IS NOT DISTINCT FROM k.symptoms_selected)[1].n ELSE k.symptoms_selected END AS symptoms_selected,
+  CASE WHEN len(list_filter(p28.l, lambda x: x.o IS NOT DISTINCT FROM k.think_had_covid)) > 0 THEN list_filter(p28.l, lambda x: x.o IS NOT DISTINCT FROM k.think_had_covid)[1].n ELSE k.think_had_covid END AS think_had_covid,
+  CASE WHEN len(list_filter(p29.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.think_had_covid_date, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p29.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.think_had_covid_date, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.think_had_covid_date END AS think_had_covid_date,
+  CASE WHEN len(list_filter(p30.l, lambda x: x.o IS NOT DISTINCT FROM k.contact_known_type)) > 0 THEN list_filter(p30.l, lambda x: x.o IS NOT DISTINCT FROM k.contact_known_type)[1].n ELSE k.contact_known_type END AS contact_known_type,
+  CASE WHEN len(list_filter(p31.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.contact_known_date, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p31.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.contact_known_date, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.contact_known_date END AS contact_known_date,
+  CASE WHEN len(list_filter(p32.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.vaccine_doses AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p32.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.vaccine_doses AS VARCHAR))[1].n AS INTEGER) ELSE k.vaccine_doses END AS vaccine_doses,
+  CASE WHEN len(list_filter(p33.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_1)) > 0 THEN list_filter(p33.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_1)[1].n ELSE k.vaccine_type_1 END AS vaccine_type_1,
+  CASE WHEN len(list_filter(p34.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_other_1)) > 0 THEN list_filter(p34.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_other_1)[1].n ELSE k.vaccine_type_other_1 END AS vaccine_type_other_1,
+  CASE WHEN len(list_filter(p35.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.vaccine_date_1, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p35.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.vaccine_date_1, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.vaccine_date_1 END AS vaccine_date_1,
+  CASE WHEN len(list_filter(p36.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_2)) > 0 THEN list_filter(p36.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_2)[1].n ELSE k.vaccine_type_2 END AS vaccine_type_2,
+  CASE WHEN len(list_filter(p37.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_other_2)) > 0 THEN list_filter(p37.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_other_2)[1].n ELSE k.vaccine_type_other_2 END AS vaccine_type_other_2,
+  CASE WHEN len(list_filter(p38.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.vaccine_date_2, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p38.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.vaccine_date_2, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.vaccine_date_2 END AS vaccine_date_2,
+  CASE WHEN len(list_filter(p39.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_3)) > 0 THEN list_filter(p39.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_3)[1].n ELSE k.vaccine_type_3 END AS vaccine_type_3,
+  CASE WHEN len(list_filter(p40.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_other_3)) > 0 THEN list_filter(p40.l, lambda x: x.o IS NOT DISTINCT FROM k.vaccine_type_other_3)[1].n ELSE k.vaccine_type_other_3 END AS vaccine_type_other_3,
+  CASE WHEN len(list_filter(p41.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.vaccine_date_3, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p41.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.vaccine_date_3, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.vaccine_date_3 END AS vaccine_date_3,
+  CASE WHEN len(list_filter(p42.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_1 AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p42.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_1 AS VARCHAR))[1].n AS INTEGER) ELSE k.member_age_1 END AS member_age_1,
+  CASE WHEN len(list_filter(p43.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_2 AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p43.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_2 AS VARCHAR))[1].n AS INTEGER) ELSE k.member_age_2 END AS member_age_2,
+  CASE WHEN len(list_filter(p44.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_3 AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p44.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_3 AS VARCHAR))[1].n AS INTEGER) ELSE k.member_age_3 END AS member_age_3,
+  CASE WHEN len(list_filter(p45.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_4 AS VARCHAR))) > 0 THEN TRY_CAST(list_filter(p45.l, lambda x: x.o IS NOT DISTINCT FROM CAST(k.member_age_4 AS VARCHAR))[1].n AS INTEGER) ELSE k.member_age_4 END AS member_age_4,
+  CASE WHEN len(list_filter(p46.l, lambda x: x.o IS NOT DISTINCT FROM k.response_language)) > 0 THEN list_filter(p46.l, lambda x: x.o IS NOT DISTINCT FROM k.response_language)[1].n ELSE k.response_language END AS response_language,
+  CASE WHEN len(list_filter(p47.l, lambda x: x.o IS NOT DISTINCT FROM k.free_text_comment)) > 0 THEN list_filter(p47.l, lambda x: x.o IS NOT DISTINCT FROM k.free_text_comment)[1].n ELSE k.free_text_comment END AS free_text_comment,
+  CASE WHEN len(list_filter(p48.l, lambda x: x.o IS NOT DISTINCT FROM k.source_file)) > 0 THEN list_filter(p48.l, lambda x: x.o IS NOT DISTINCT FROM k.source_file)[1].n ELSE k.source_file END AS source_file,
+  CASE WHEN len(list_filter(p49.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.file_date, '%Y-%m-%d %H:%M:%S'))) > 0 THEN TRY_CAST(list_filter(p49.l, lambda x: x.o IS NOT DISTINCT FROM strftime(k.file_date, '%Y-%m-%d %H:%M:%S'))[1].n AS TIMESTAMP) ELSE k.file_date END AS file_date
 FROM k
 LEFT JOIN pt p0 ON p0.id = k.visit_id AND p0.t = 'participant_id'
 LEFT JOIN pt p1 ON p1.id = k.visit_id AND p1.t = 'household_id'

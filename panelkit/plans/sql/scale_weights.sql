@@ -9,6 +9,5 @@ hh AS (SELECT h.*, lk.cur_code, lk.survey_area_code, lk.country_name FROM househ
 r AS (SELECT hh.*, sum(previous_design_weight) OVER (PARTITION BY survey_area_code) AS sw
       FROM hh WHERE previous_design_weight IS NOT NULL)
 SELECT household_id, survey_area_code,
-  CAST(CAST(CASE WHEN sw <> 0 THEN previous_design_weight * pop.population / sw END AS DECIMAL(38, 12))
-    AS DECIMAL(38, 20)) AS scaled_weight
+  CAST(CASE WHEN sw <> 0 THEN previous_design_weight * pop.population / sw END AS DECIMAL(38, 20)) AS scaled_weight
 FROM r LEFT JOIN pop USING (survey_area_code)

@@ -8,4 +8,4 @@ SELECT * REPLACE (
   CASE WHEN questionnaire_version <= 2 THEN NULL ELSE swab_barcode_correct END AS swab_barcode_correct,
   CASE WHEN questionnaire_version <= 2 THEN NULL ELSE swab_barcode_entered END AS swab_barcode_entered,
   CASE WHEN questionnaire_version <= 3 THEN NULL ELSE symptoms_selected END AS symptoms_selected)
-FROM visits WHERE questionnaire_version BETWEEN 0 AND 4
+FROM visits

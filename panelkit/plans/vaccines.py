@@ -117,34 +117,23 @@ def drop_contradicted_dose_counts(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("visit_id", F.col("slot").cast("int").alias("slot"), "vaccine_date", "vaccine_doses")
 
 
-# Product families used by the plausibility ranks and interval scores.
-MAIN_PRODUCTS = ("Pfizer", "AstraZeneca", "Moderna")
 KNOWN_PRODUCTS = ("Pfizer", "AstraZeneca", "Moderna", "Janssen", "Novavax", "Bivalent")
-UNKNOWN_PRODUCTS = ("Don't know",)
-# First day each product was given in the study population.
-PRODUCT_LAUNCH = {
-    "Pfizer": "2020-12-08",
-    "AstraZeneca": "2021-01-04",
-    "Moderna": "2021-04-07",
-    "Janssen": "2021-05-01",
-    "Novavax": "2021-11-01",
-    "Bivalent": "2022-09-01",
-}
+
+
+def _known(product) -> F.Column:
+    return F.coalesce(product.isin(*KNOWN_PRODUCTS), F.lit(False))
 
 
 def plausibility_rank(vtype, doses, reached, early) -> F.Column:
-    """Rank 1 (most plausible) to 5 of a dose report from product, count and running flags."""
-    t, n, r, e = F.col(vtype), F.col(doses), F.col(reached), F.col(early)
-    third = r & F.coalesce(n == 3, F.lit(False))
-    below = F.coalesce(n < 3, F.lit(False))
-    mrna = t.isin("Pfizer", "Moderna")
-    return (
-        F.when((mrna & ~(e | third)) | (t.isin("Pfizer", "Moderna", "AstraZeneca") & below & (e | ~r)), 1)
-        .when(((t == "Bivalent") & ~e) | ((t == "AstraZeneca") & e & third), 2)
-        .when(((t == "AstraZeneca") & ~e) | ((t == "Bivalent") & e & third), 3)
-        .when(t.isin(*KNOWN_PRODUCTS) & e & r, 4)
-        .otherwise(5)
-    )
+    """1 for a report that nothing speaks against, plus 1 for each of four doubts.
+
+    The product is unknown; no dose is counted; three doses were reached, but
+    this report counts fewer; three were reached, but another report of the
+    same dose says that it could still be a first or second one.
+    """
+    n, r = F.coalesce(F.col(doses), F.lit(0)), F.coalesce(F.col(reached), F.lit(False))
+    doubts = (~_known(F.col(vtype)), n < 1, r & (n < 3), r & F.coalesce(F.col(early), F.lit(False)))
+    return sum((F.when(d, 1).otherwise(0) for d in doubts), F.lit(1))
 
 
 def report_plausibility(spark: SparkSession, root: str) -> DataFrame:
@@ -157,56 +146,52 @@ def report_plausibility(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _launch(t) -> F.Column:
-    out = F.lit(None).cast("date")
-    for name, d in PRODUCT_LAUNCH.items():
-        out = F.when(F.col(t) == name, F.lit(d).cast("date")).otherwise(out)
-    return out
-
-
-def interval_tier(days, this_type, first_type) -> F.Column:
-    """Tier 1-9 of the gap since the first reported dose, best tier first."""
-    d, a, b = F.col(days), F.col(this_type), F.col(first_type)
-    main = a.isin(*MAIN_PRODUCTS) & b.isin(*MAIN_PRODUCTS)
-    unknown = a.isin(*UNKNOWN_PRODUCTS) | b.isin(*UNKNOWN_PRODUCTS) | a.isNull() | b.isNull()
-    one_unknown = unknown & (a.isin(*MAIN_PRODUCTS) | b.isin(*MAIN_PRODUCTS))
-    pfizer = (a == "Pfizer") & (b == "Pfizer")
-    t1 = (d > -21) & (d < 91) & (d != 0)
-    t3 = (d > 17) & (d < 35)
-    t5 = (d > 28) & (d < 149)
-    return (
-        F.when(t1 & main, 1).when(t1 & one_unknown, 2).when(t3 & pfizer, 3).when(t3 & one_unknown, 4)
-        .when(t5 & main, 5).when(t5 & one_unknown, 6).when(t5, 7).when(d > 149, 8).otherwise(9)
-    )
+# Days between two doses of a course, and from a course to a booster.
+USUAL_GAPS = ((21, 84), (91, 365))
+GAP_TOLERANCE_DAYS = 7
 
 
-def interval_scores(reports: DataFrame) -> DataFrame:
-    """Score each dated report by its gap from the participant's first reported dose.
+def gap_score(days, product, previous) -> F.Column:
+    """1 (plausible) to 9: points for an unusual gap and for products that are unknown or differ.
 
-    The first dose (earliest date, then visit and slot) is a grouped
-    minimum joined back.  0.25 is added when this dose predates its
-    product's launch, else 0.5 when the first dose predates its product's.
+    A usual gap, or none because there is no earlier dose, gives 0 points, one
+    within a week of usual 2, a longer one 3, a shorter one 5.  One unknown
+    product gives 2 points, two give 3, and two different known ones 1.
     """
-    dated = reports.where(F.col("vaccine_date").isNotNull())
-    first = dated.groupBy("participant_id").agg(
-        F.min(F.struct("vaccine_date", "visit_id", "slot", "vaccine_type")).alias("__first")
+    usual = [days.between(low, high) for low, high in USUAL_GAPS]
+    near = [days.between(low - GAP_TOLERANCE_DAYS, high + GAP_TOLERANCE_DAYS) for low, high in USUAL_GAPS]
+    gap = (
+        F.when(days.isNull() | usual[0] | usual[1], 0).when(near[0] | near[1], 2).when(days > USUAL_GAPS[1][1], 3).otherwise(5)
     )
-    d = dated.join(first, "participant_id").withColumns(
-        {
-            "__days": F.datediff(F.to_date("vaccine_date"), F.to_date(F.col("__first.vaccine_date"))),
-            "__first_type": F.col("__first.vaccine_type"),
-        }
+    first = days.isNull()
+    products = (
+        F.when(_known(product) & (first | (_known(previous) & (product == previous))), 0)
+        .when(_known(product) & _known(previous), 1)
+        .when(_known(product) | _known(previous) | first, 2)
+        .otherwise(3)
     )
-    tier = interval_tier("__days", "vaccine_type", "__first_type")
-    before_own = F.to_date("vaccine_date") < _launch("vaccine_type")
-    before_first = F.to_date(F.col("__first.vaccine_date")) < _launch("__first_type")
-    bump = F.when(F.coalesce(before_own, F.lit(False)), 0.25).when(F.coalesce(before_first, F.lit(False)), 0.5).otherwise(0.0)
-    return d.withColumn("interval_score", tier.cast("double") + bump).drop("__first", "__days", "__first_type")
+    return gap + products + 1
+
+
+def interval_scores(reports: DataFrame) -> DataFrame:
+    """Score each report of a dose group by its gap from the participant's previous dose.
+
+    A dose is dated by the earliest report of its group.  A participant has at
+    most one group per 16 days, so the window over doses stays small.
+    """
+    first = F.min(F.struct("vaccine_date", "visit_id", "slot", "vaccine_type"))
+    doses = reports.groupBy("participant_id", "dose_group").agg(first.alias("__dose"))
+    order = Window.partitionBy("participant_id").orderBy("dose_group")
+    doses = doses.select("participant_id", "dose_group", F.lag("__dose").over(order).alias("__previous"))
+    d = reports.join(doses, ["participant_id", "dose_group"])
+    days = F.datediff(F.to_date("vaccine_date"), F.to_date("__previous.vaccine_date"))
+    score = gap_score(days, F.col("vaccine_type"), F.col("__previous.vaccine_type"))
+    return d.withColumn("interval_score", score).drop("__previous")
 
 
 def interval_score(spark: SparkSession, root: str) -> DataFrame:
-    """Plausibility score 1-9 of each report's gap since the participant's first dose."""
-    s = interval_scores(vaccine_reports(visits_once(spark, root)))
+    """Plausibility score 1-9 of the gap between each reported dose and the one before it."""
+    s = interval_scores(dose_groups(vaccine_reports(visits_once(spark, root))))
     return s.select("visit_id", F.col("slot").cast("int").alias("slot"), "participant_id", "vaccine_type", "interval_score")
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.joins import spread_nulls
 from panelkit.functions import dates as D
 from panelkit.operators import validate as V
 from panelkit.plans.labs import earliest_delivery
@@ -25,9 +26,9 @@ def response_rules(df: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
         .groupBy("window_id")
         .agg(F.count_distinct("visit_id").alias("__nv"))
         .where(F.col("__nv") > 1)
-        .select("window_id", F.lit(True).alias("__dup_window"))
+        .select(F.col("window_id").alias("__window"), F.lit(True).alias("__dup_window"))
     )
-    df = df.join(dup, "window_id", "left")
+    df = df.join(dup, spread_nulls(F.col("window_id"), F.col("visit_id")) == F.col("__window"), "left").drop("__window")
     ages = reduce(lambda a, b: a | b, [F.col(c) > 120 for c in MEMBER_AGE_COLUMNS])
     rules = [
         ("visit_id missing", F.col("visit_id").isNull()),

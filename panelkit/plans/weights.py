@@ -33,7 +33,7 @@ def _labelled_frame(spark: SparkSession, root: str) -> DataFrame:
 def base_weights(spark: SparkSession, root: str) -> DataFrame:
     """First-phase weights: area population over sampled households for new households."""
     f = _labelled_frame(spark, root)
-    out = W.base_weights(f, "population", ["survey_area_code", "cohort"], "household_id", "previous_design_weight")
+    out = W.base_weights(f, "population", ["survey_area_code"], "household_id", "previous_design_weight")
     return out.select("household_id", "survey_area_code", "cohort", "sample_type", "design_weight")
 
 
@@ -95,7 +95,7 @@ def weighted_sample(spark: SparkSession, root: str, *, seed: int = 42) -> DataFr
 def first_phase_weights(spark: SparkSession, root: str) -> DataFrame:
     """Base weights scaled to each area's population (the first-phase weight)."""
     f = _labelled_frame(spark, root)
-    b = W.base_weights(f, "population", ["survey_area_code", "cohort"], "household_id", "previous_design_weight")
+    b = W.base_weights(f, "population", ["survey_area_code"], "household_id", "previous_design_weight")
     return W.scale_to_population(b, "design_weight", "survey_area_code", "population", "first_phase_weight")
 
 
@@ -130,13 +130,29 @@ def subsample_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def design_weights(spark: SparkSession, root: str) -> DataFrame:
-    """First- and second-phase weights per household, with each area's checks attached."""
+    """First- and second-phase weights per household, with each area's checks of both attached."""
     first = materialize(first_phase_weights(spark, root)).select(
         "household_id", "survey_area_code", "cohort", "sample_type", "first_phase_weight", "population"
     )
     second = subsample_weights(spark, root).select("household_id", "second_phase_weight")
-    w = first.join(second, "household_id", "left")
-    checks = W.check_weight_sums(
-        w.withColumn("__w", F.col("first_phase_weight").cast("double")), "__w", "survey_area_code", "population"
-    ).select("survey_area_code", F.col("passed").alias("first_phase_passed"))
-    return w.join(checks, "survey_area_code", "left").drop("population")
+    return with_weight_checks(first.join(second, "household_id", "left")).drop("population")
+
+
+def with_weight_checks(w: DataFrame) -> DataFrame:
+    """Whether each phase's weights sum to their area's population, with none negative or missing.
+
+    Adds ``first_phase_passed`` and ``second_phase_passed``, and the counts of negative and missing weights and the
+    sums behind them.
+    """
+    area, checks = F.col("survey_area_code").alias("__area"), None
+    for phase in ("first_phase", "second_phase"):
+        weighed = w.withColumn("__w", F.col(f"{phase}_weight").cast("double"))
+        found = W.check_weight_sums(weighed, "__w", "survey_area_code", "population").select(
+            area,
+            F.col("passed").alias(f"{phase}_passed"),
+            F.col("weight_sum").alias(f"{phase}_sum"),
+            F.col("n_negative").alias(f"{phase}_negative"),
+            F.col("n_null").alias(f"{phase}_missing"),
+        )
+        checks = found if checks is None else checks.join(found, "__area")
+    return w.join(checks, w["survey_area_code"] == F.col("__area"), "left").drop("__area")

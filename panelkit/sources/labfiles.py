@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.dates import parse_timestamp
+
 # Expected header of an incoming PCR lab file, in order.
 LAB_FILE_HEADER = ("Sample", "Result", "Date Tested", "Lab ID", "CH1-Cq", "CH2-Cq", "CH3-Cq", "Void Reason")
 
@@ -159,7 +161,7 @@ def read_drifting(
         out, kind = fields[name]
         v = F.element_at(F.col("__f"), F.col(pos_cols[i]).cast("int"))
         if kind == "timestamp":
-            v = F.try_to_timestamp(v, F.lit(DATE_TESTED_FORMAT)).cast("timestamp_ntz")
+            v = parse_timestamp(v, DATE_TESTED_FORMAT)
         elif kind == "double":
             v = v.try_cast("double")
         out_cols.append(v.alias(out))

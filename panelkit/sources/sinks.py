@@ -65,6 +65,12 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a single file."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,10 +120,13 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 
 def loaded_files(ledger: DataFrame, dataset_name: str) -> DataFrame:
-    """Files of a dataset loaded without error and not marked for reprocessing."""
-    ok = ledger.where((F.col("dataset_name") == dataset_name) & F.col("error").isNull())
-    marked = ledger.where((F.col("dataset_name") == dataset_name) & F.col("reprocess")).select("source_file")
-    return ok.select("source_file").distinct().join(marked, "source_file", "left_anti")
+    """Files of a dataset whose latest entry is a load without error, not a mark for reprocessing.
+
+    Within a run, a mark counts as older than a load, so loading a marked file again clears the mark.
+    """
+    mine = ledger.where((F.col("dataset_name") == dataset_name) & F.col("error").isNull())
+    last = F.max_by("reprocess", F.struct("run_id", ~F.col("reprocess")))
+    return mine.groupBy("source_file").agg(last.alias("marked")).where(~F.col("marked")).select("source_file")
 
 
 def export_delimited(df: DataFrame, folder: str, *, sep: str = "|", single_file: bool = False) -> None:
@@ -135,7 +144,7 @@ def export_manifest(
     by the task that owns it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    first_line = F.substring_index(F.decode(F.substring(F.col("content"), 1, 65536), "UTF-8"), "\n", 1)
+    first_line = F.substring_index(F.decode(F.col("content"), "UTF-8"), "\n", 1)
     header = F.split(F.regexp_replace(first_line, r"\r$", ""), _regex_quote(sep), -1)
     exp = F.array(*[F.lit(c) for c in expected_header])
     return files.select(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.dates import parse_timestamp
+
 # Answer codes that become columns of the flattened submission.
 ANSWER_COLUMNS = (
     "think_had_covid", "symptom_fever", "symptom_cough", "work_status", "vaccine_doses", "work_main_job_title",
@@ -55,9 +57,7 @@ def flatten(subs: DataFrame, answer_columns: Sequence[str] = ANSWER_COLUMNS, *,
         "source_file",
         get("$.tx_id", "string").alias("tx_id"),
         get("$.visit_id", "string").alias("visit_id"),
-        F.try_to_timestamp(get("$.submitted_at", "string"), F.lit(SUBMITTED_AT_FORMAT)).cast("timestamp_ntz").alias(
-            "submitted_at"
-        ),
+        parse_timestamp(get("$.submitted_at", "string"), SUBMITTED_AT_FORMAT).alias("submitted_at"),
         get("$.survey_metadata.form_type", "string").alias("form_type"),
         get("$.survey_metadata.language", "string").alias("language"),
         *answer_cols,

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.sources.sinks import is_file
 from panelkit.sources.storage import checkpoint_dir
 
 RESULT_KEY = (
@@ -48,7 +49,7 @@ def run_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
+    if is_file(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     stream = reader.parquet(source)

@@ -8,13 +8,14 @@ from panelkit.functions.recode import decision_table, named_buckets
 
 def test_cell_patches_compare_and_set(spark):
     # Made-up rows and patches: a match, a stale old value, an unknown column, an unknown id,
-    # a failing cast, a repeated identical patch and two conflicting patches on one cell.
+    # a failing cast, a repeated identical patch, a stale patch beside a matching one and two that match one cell.
     data = spark.createDataFrame(
         [("1", "a", 5, None), ("2", "b", 7, "x"), ("3", "c", None, "y")], "id string, s string, n int, t string"
     )
     patches = spark.createDataFrame(
         [
             ("id", "1", "d", "s", "a", "A"),
+            ("id", "1", "d", "s", "stale", "B"),
             ("id", "1", "d", "n", "5", "not a number"),
             ("id", "2", "d", "s", "zzz", "B"),
             ("id", "2", "d", "nope", "b", "B"),
@@ -30,7 +31,7 @@ def test_cell_patches_compare_and_set(spark):
     )
     out = joins.apply_cell_patches(data, patches, id_column="id", dataset_name="d")
     got = {r["id"]: (r["s"], r["n"], r["t"]) for r in out.collect()}
-    assert got == {"1": ("A", None, None), "2": ("b", 7, "x"), "3": ("c", 11, "y")}
+    assert got == {"1": ("A", None, None), "2": ("b", 7, "q"), "3": ("c", 11, "y")}
 
 
 def test_null_safe_join_matches_null_keys(spark):

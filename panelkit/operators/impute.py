@@ -7,6 +7,7 @@ draw is repeatable for a seed and independent of partitioning.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -142,10 +143,10 @@ def impute_nearest_donor(
     slots in a random order.
 
     Work is on distinct profiles.  Relaxation levels (subsets of covariates
-    that must agree) are tried in order of increasing distance, each an
-    equi-join of the still-unmatched recipient profiles; the empty subset
-    (no covariate agrees, a join of every remaining profile with every donor
-    profile) is used only when ``maximum_distance`` is given and allows it.
+    that must agree) are tried in order of increasing distance, up to
+    ``maximum_distance`` if given, each an equi-join of the still-unmatched
+    recipient profiles with donor totals; profiles that share no covariate
+    with any donor take the totals of all donors.  Weights must be positive.
     Intermediate profile tables are checkpointed, so the plan stays small
     however many relaxation levels run.  Returns the frame with ``column``
     filled.
@@ -164,29 +165,25 @@ def impute_nearest_donor(
             dist = sum(w[c] for c in covariates if c not in keep)
             levels.append((dist, keep))
     levels.sort(key=lambda x: x[0])
-    if maximum_distance is None:
-        levels = [lv for lv in levels if lv[1]]
-    else:
+    if maximum_distance is not None:
         levels = [lv for lv in levels if lv[0] <= maximum_distance]
 
     pools = []
     remaining = recips
     for dist_level in sorted(set(d for d, _ in levels)):
         matched_here = []
-        for dist, keep in [lv for lv in levels if lv[0] == dist_level]:
+        for _, keep in [lv for lv in levels if lv[0] == dist_level]:
+            # Donors that agree on more than ``keep`` would have matched at a smaller distance,
+            # so their totals per agreeing covariates and value are all that is needed.
+            counts = donors.groupBy(*keep, F.col(column).alias("__v")).agg(F.sum("__dn").alias("__dn"))
             if keep:
-                cond = [remaining[c].eqNullSafe(donors[c]) for c in keep]
-                for extra in [c for c in covariates if c not in keep]:
-                    cond.append(~remaining[extra].eqNullSafe(donors[extra]))
-                on = cond[0]
-                for c_ in cond[1:]:
-                    on = on & c_
-                j = remaining.alias("r").join(donors.alias("d"), on)
+                counts = counts.withColumnsRenamed({c: f"__d_{c}" for c in keep})
+                on = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"__d_{c}")) for c in keep])
+                j = remaining.join(counts, on)
             else:
-                j = remaining.alias("r").crossJoin(donors.alias("d"))
-            matched_here.append(
-                j.select(*[F.col(f"r.{c}").alias(c) for c in covariates], F.col(f"d.{column}").alias("__v"), "d.__dn")
-            )
+                totals = counts.select(F.collect_list(F.struct("__v", "__dn"))).scalar()
+                j = remaining.select("*", F.inline(totals))
+            matched_here.append(j.select(*covariates, "__v", "__dn"))
         level_pool = matched_here[0]
         for m in matched_here[1:]:
             level_pool = level_pool.unionByName(m)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import parse_timestamp
+from panelkit.operators import impute
 from panelkit.plans import composite, events, ingest, occupation, weights
 from panelkit.sources import sinks
 
@@ -101,3 +102,14 @@ def test_loading_a_marked_file_again_clears_the_mark(spark):
     assert loaded(("1", False)) == 1
     assert loaded(("1", False), ("2", True)) == 0
     assert loaded(("1", False), ("2", True), ("3", False)) == 1
+
+
+def test_people_who_share_nothing_with_a_donor_are_filled_too(spark):
+    rows = [(i, "a", "x", "red" if i % 4 else "blue") for i in range(40)] + [(100 + i, "b", "y", None) for i in range(8)]
+    rows += [(200 + i, "a", None, None) for i in range(4)]
+    df = spark.createDataFrame(rows, "id long, area string, sex string, colour string")
+    got = impute.impute_nearest_donor(df, "colour", ["area", "sex"], key="id", seed=1).where("id >= 100").collect()
+    far, near = ([r.colour for r in got if low <= r.id < low + 100] for low in (100, 200))
+    assert sorted(far) == ["blue"] * 2 + ["red"] * 6 and sorted(near) == ["blue"] + ["red"] * 3
+    some = impute.impute_nearest_donor(df, "colour", ["area", "sex"], key="id", seed=1, maximum_distance=1.0)
+    assert some.where("colour is null").count() == 8

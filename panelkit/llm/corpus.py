@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.sources.storage import checkpoint_dir
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The frame written to the cluster's shared folder and read again: computed once, and small where columns repeat."""
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def in_fold(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document belongs to the fold that is kept out of every training set."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import hashing
-from panelkit.llm.corpus import documents, map_rows
+from panelkit.llm.corpus import documents, map_rows, stored
 
 LENGTH = 200
 DIGIT = 32
@@ -27,7 +27,7 @@ TOGETHER = 20_000
 #: Bits of a position that decide between equal hashes.
 _PLACE = np.uint64((1 << 28) - 1)
 
-RUN = "key bigint, span bigint, doc_id bigint, mark int, start int, n int"
+RUN = "key bigint, span bigint, mark bigint, start int, n int"
 
 
 def runs(text: bytes, length: int, digit: int) -> tuple[np.ndarray, ...]:
@@ -51,7 +51,7 @@ def runs(text: bytes, length: int, digit: int) -> tuple[np.ndarray, ...]:
 
 def _runs_of(length: int, digit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
         names = [part.split()[0] for part in RUN.split(", ")]
         for batch in batches:
             held, size = [], 0
@@ -59,8 +59,7 @@ def _runs_of(length: int, digit: int):
                 text = batch["text"][i].as_py().encode("utf-8", "replace")
                 if len(text) >= length:
                     keys, spans, starts, sizes = runs(text, length, digit)
-                    doc, mark = batch["doc_id"][i].as_py(), batch["mark"][i].as_py()
-                    held.append([keys, spans, [doc] * len(keys), np.full(len(keys), mark), starts, sizes])
+                    held.append([keys, spans, np.full(len(keys), batch["mark"][i].as_py()), starts, sizes])
                     size += len(keys)
                 if held and (size > 100_000 or i == batch.num_rows - 1):
                     columns = [
@@ -97,39 +96,38 @@ def _compared(length: int):
     return compare
 
 
-def repeated_windows(dealt: DataFrame, length: int, digit: int, together: int) -> DataFrame:
-    """Ranges of the starts of repeated windows: (doc_id, mark, low, high), ``high`` exclusive.
-
-    ``dealt(doc_id, mark, text)`` is partitioned by its first two columns.
-    """
-    every = dealt.mapInArrow(_runs_of(length, digit), RUN)
+def shared_runs(texts: DataFrame, length: int, digit: int) -> DataFrame:
+    """The runs of ``texts(mark, text)`` whose first digit another run has too."""
+    every = texts.mapInArrow(_runs_of(length, digit), RUN)
     company = every.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1")
-    shared = every.join(company, "key", "left_semi")
-    first = F.min(F.struct("doc_id", "mark", "start", "n")).alias("first")
+    return every.join(company, "key", "left_semi")
+
+
+def repeated_windows(shared: DataFrame, dealt: DataFrame, length: int, together: int) -> DataFrame:
+    """Ranges of the starts of repeated windows: (of, low, high), ``high`` exclusive, with ``of`` the text's mark."""
+    first = F.min(F.struct("mark", "start", "n")).alias("first")
     spans = shared.groupBy("key", "span").agg(F.count("*").alias("copies"), first)
     variants = spans.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
     unequal = spans.join(variants, "key").select("key", "span", "variants", "first.*")
     part = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("n") + length - 1)
-    texts = unequal.withColumnsRenamed({"doc_id": "in_id", "mark": "in_mark"}).join(
-        dealt, F.col("in_id").eqNullSafe(F.col("doc_id")) & (F.col("in_mark") == F.col("mark"))
-    )
-    texts = texts.select("key", "span", "variants", part.alias("text"))
+    texts = unequal.withColumnRenamed("mark", "of").join(dealt, F.col("of") == F.col("mark"))
+    texts = texts.select("key", "span", "variants", part.alias("text"), "doc_id")
     ranges = "key bigint, span bigint, low int, high int"
     few = texts.where(F.col("variants") <= together).groupBy("key").applyInArrow(_compared(length), ranges)
 
     def windows(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for key, span, text in rows:
+        for key, span, text, _ in rows:
             for at, window in enumerate(_windows(bytes(text), length).view(np.int64).tolist()):
                 yield key, span, at, window
 
-    rows = texts.where(F.col("variants") > together).select("key", "span", "text")
+    rows = texts.where(F.col("variants") > together).select("key", "span", "text", "doc_id")
     rows = map_rows(rows, windows, "key bigint, span bigint, low int, window bigint")
     again = rows.groupBy("key", "window").agg(F.count("*").alias("times")).where("times > 1")
     many = rows.join(again, ["key", "window"], "left_semi").select("key", "span", "low", (F.col("low") + 1).alias("high"))
     copied = spans.where("copies > 1").select("key", "span", F.lit(0).alias("low"), F.col("first.n").alias("high"))
     found = copied.union(few).union(many)
     return shared.join(found, ["key", "span"]).select(
-        "doc_id", "mark", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")
+        F.col("mark").alias("of"), (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")
     )
 
 
@@ -142,12 +140,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digit: int = DIGIT, to
     are copies of each other.
     """
     text = F.coalesce("text", F.lit(""))
-    dealt = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.pmod(F.xxhash64(text), F.lit(2**31 - 1)).cast("int").alias("mark"), text.alias("text"))
-    dealt = dealt.repartition("doc_id", "mark")
-    found = repeated_windows(dealt, length, digit, together)
-    found = found.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
-    found = found.withColumnsRenamed({"doc_id": "in_id", "mark": "in_mark"})
-    joined = dealt.join(found, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("mark") == F.col("in_mark")), "left")
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("mark"), text.alias("text"))
+    shared = stored(shared_runs(texts.select("mark", "text"), length, digit))
+    # Every branch reads the same columns of the texts in the same partitions, so that Spark shuffles them once.
+    dealt = texts.repartition("mark")
+    found = repeated_windows(shared, dealt, length, together)
+    found = found.groupBy("of").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    joined = dealt.join(found, F.col("of") == F.col("mark"), "left")
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, whole, ranges in rows:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.corpus import documents, map_rows
+from panelkit.llm.corpus import documents, map_rows, stored
 
 BLANK = "▁"
 #: Pieces do not run on from a letter or digit to anything else, nor on to a blank: words end there. The lengths keep
@@ -30,7 +30,11 @@ WORD = (
     rf"{BLANK}{{0,16}}[^{_LETTER}{BLANK}]{{0,8}}[{_LETTER}]{{1,36}}|{BLANK}{{0,16}}[^{_LETTER}{BLANK}]{{1,8}}|{BLANK}{{1,16}}"
 )
 #: Characters of text whose words are looked up together in one task.
-GROUP_CHARACTERS = 4_000_000
+GROUP_CHARACTERS = 2_000_000
+#: Words that are encoded once for all groups, and the characters of text from which the commonest are chosen. This
+#: saves work and changes no result: any other word is encoded in each group that has it.
+COMMON_WORDS = 200_000
+SAMPLE_CHARACTERS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -70,11 +74,13 @@ def _bit(place: Column) -> Column:
 def lattice(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFrame:
     """The edges of each ``word``: its substrings that are pieces, and every single character.
 
-    ``ends`` has the bits of an edge's two boundaries set, ``inner`` those of the boundaries between them. A character
-    that is no piece has -1 minus its code point as its id.
+    ``ends`` has the bits of an edge's two boundaries set. A character that is no piece has -1 minus its code point as
+    its id.
     """
-    rows = [(p, i, r) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None]
-    pieces = F.broadcast(words.sparkSession.createDataFrame(rows, "piece string, id int, rank double"))
+    rows = [(p, i, int(r)) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None]
+    pieces = words.sparkSession.createDataFrame(rows, "known string, id int, rank int")
+    # Joined by a number first: that is several times faster to look up than text.
+    pieces = F.broadcast(pieces.withColumn("hash", F.xxhash64("known")))
     longest = max((len(p) for p, _, _ in rows), default=1)
     n = F.length("word")
     parts = (
@@ -84,31 +90,56 @@ def lattice(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFr
     )
     single = F.col("end") == F.col("start") + 1
     edge = F.struct(
-        F.coalesce("rank", F.lit(0.0)).alias("rank"),
-        "start",
+        F.coalesce("rank", F.lit(0)).alias("rank"),
         (_bit(F.col("start")) + _bit(F.col("end"))).alias("ends"),
-        (_bit(F.col("end")) - _bit(F.col("start") + 1)).alias("inner"),
         F.coalesce("id", -1 - F.ascii("piece")).alias("id"),
     )
-    found = parts.join(pieces, "piece", "left").where(F.col("id").isNotNull() | single)
+    same = (F.xxhash64("piece") == F.col("hash")) & (F.col("piece") == F.col("known"))
+    found = parts.join(pieces, same, "left").where(F.col("id").isNotNull() | single)
     return found.select(*keys, "word", edge.alias("edge"))
 
 
+def _inner(ends: Column) -> Column:
+    """The bits between the two that are set: with ends = 2**a + 2**b, that is 2**b - 2**(a + 1)."""
+    return ends - 3 * ends.bitwiseAND(-ends)
+
+
 def segment(edges: Column, length: Column) -> Column:
-    """The ids of a word's pieces, from all its edges in order of rank and start."""
+    """The ids of a word's pieces, from all its edges in order of rank and place."""
 
     def merge(bounds: Column, edge: Column) -> Column:
-        inner = bounds.bitwiseAND(edge["inner"])
+        inner = bounds.bitwiseAND(_inner(edge["ends"]))
         joins_two = (inner != 0) & (inner.bitwiseAND(inner - 1) == 0)
         fits = bounds.bitwiseAND(edge["ends"]) == edge["ends"]
         return F.when(fits & joins_two, bounds.bitwiseXOR(inner)).otherwise(bounds)
 
-    bounds = F.aggregate(edges, _bit(length + 1) - 1, merge)
-    chosen = F.filter(
-        F.transform(edges, lambda e: F.struct(e["start"], e["id"], e["ends"], e["inner"], bounds.alias("bounds"))),
-        lambda e: (e["bounds"].bitwiseAND(e["ends"]) == e["ends"]) & (e["bounds"].bitwiseAND(e["inner"]) == 0),
-    )
-    return F.transform(F.array_sort(chosen), lambda e: e["id"])
+    def ids(bounds: Column) -> Column:
+        def chosen(edge: Column) -> Column:
+            fits = bounds.bitwiseAND(edge["ends"]) == edge["ends"]
+            return fits & (bounds.bitwiseAND(_inner(edge["ends"])) == 0)
+
+        placed = F.transform(F.filter(edges, chosen), lambda e: F.struct(e["ends"], e["id"]))
+        return F.transform(F.array_sort(placed), lambda e: e["id"])
+
+    return F.aggregate(edges, _bit(length + 1) - 1, merge, ids)
+
+
+def _encoded(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFrame:
+    """``words(*keys, word, seen_in)`` with the ids of each word's pieces."""
+    edges = lattice(words, vocabulary, [*keys, "seen_in"]).groupBy(*keys, "word")
+    edges = edges.agg(F.min("seen_in").alias("seen_in"), F.sort_array(F.collect_list("edge")).alias("edges"))
+    return edges.select(*keys, "word", segment(F.col("edges"), F.length("word")).alias("ids"), "seen_in")
+
+
+def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFrame:
+    """The commonest words of a sample of ``texts(doc_id, text)``, encoded: at most ``COMMON_WORDS`` rows."""
+    share = min(1.0, SAMPLE_CHARACTERS / max(1, total))
+    sample = texts.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    words = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+    # Dealt anew, as a sorted limit leaves all its rows in one partition.
+    words = words.select("word", F.lit(0).cast("bigint").alias("seen_in")).repartition("word")
+    return stored(_encoded(words, vocabulary, []).select("word", "ids"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROUP_CHARACTERS) -> DataFrame:
@@ -117,32 +148,32 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
     ``exact`` tells whether the ids decode to the text. Characters outside the vocabulary become bytes. A null or
     empty text has no ids. As in SentencePiece itself, a blank is set before the text, and the character that marks
     blanks decodes as one. Documents are dealt into groups of about ``group_characters``; each group's distinct words
-    are encoded once, in the task that holds its documents, so that only the documents are shuffled.
+    are encoded in the task that holds its documents, so that only the documents are shuffled; the commonest words are
+    encoded beforehand.
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = total // group_characters + 1
     marked = F.when(F.col("text") != "", F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)))
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(marked, F.lit("")).alias("text"),
-    ).repartition(groups, "part")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(marked, F.lit("")).alias("text"))
+    common = common_words(texts, vocabulary, total)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
+    dealt = texts.select(part, "doc_id", "text").repartition(4 * groups, "part")  # so many that few of them get several groups
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     # Both branches read the same columns, so that Spark shuffles the documents once for both.
     distinct = dealt.select("part", "doc_id", F.explode(words).alias("word")).groupBy("part", "word").agg(F.min("doc_id").alias("seen_in"))
-    edges = lattice(distinct, vocabulary, ["part", "seen_in"]).groupBy("part", "word")
-    edges = edges.agg(F.min("seen_in").alias("seen_in"), F.sort_array(F.collect_list("edge")).alias("edges"))
-    encoded = edges.select(F.col("part").alias("dictionary"), "word", segment(F.col("edges"), F.length("word")).alias("ids"), "seen_in")
-    texts = dealt.select("part", "doc_id", words.alias("words"))
-    joined = texts.groupBy("part").cogroup(encoded.groupBy("dictionary"))
-    return joined.applyInArrow(_assembler(vocabulary), "doc_id bigint, ids array<int>, exact boolean")
+    distinct = distinct.join(F.broadcast(common.select("word")), "word", "left_anti")
+    encoded = _encoded(distinct, vocabulary, ["part"]).withColumnRenamed("part", "dictionary")
+    joined = dealt.select("part", "doc_id", words.alias("words")).groupBy("part").cogroup(encoded.groupBy("dictionary"))
+    return joined.applyInArrow(_assembler(vocabulary, common.toArrow()), "doc_id bigint, ids array<int>, exact boolean")
 
 
-def _assembler(vocabulary: Vocabulary):
+def _assembler(vocabulary: Vocabulary, common: pa.Table):
     byte_ids, meaning = vocabulary.byte_ids, vocabulary.as_bytes()
 
     def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         """Put the ids of each word in the places where the group's documents have it."""
+        columns = ["word", "ids"]
+        encoded = pa.concat_tables([encoded.select(columns), common.select(columns).cast(encoded.select(columns).schema)])
         ids = encoded["ids"].combine_chunks()
         values, sizes = ids.flatten().to_numpy(zero_copy_only=False), ids.value_lengths().to_numpy(zero_copy_only=False)
         if (values < 0).any():

@@ -1,8 +1,6 @@
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-WORDS = "the of and in to with for that was is by on are be at from or an as".split()
-
 
 @pytest.fixture(scope="session")
 def docs_of(spark):

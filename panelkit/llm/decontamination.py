@@ -29,6 +29,8 @@ BLOCK_CHARACTERS = 4_000_000
 #: q-grams in more passages than this are not counted where a passage has enough others.
 COMMON = 20
 _FILTER_BITS = 24
+#: Stands for what lies beyond the ends of a document: no character has this code.
+_OUTSIDE = np.uint32(0xFFFFFFFF)
 
 
 def codes_of(text: str) -> np.ndarray:
@@ -38,12 +40,10 @@ def codes_of(text: str) -> np.ndarray:
 def edits(passage: np.ndarray, region: np.ndarray) -> tuple[int, int]:
     """The fewest edits between the passage and any part of the region, and where such a part ends.
 
-    The region is one band of diagonals: row by row, only its cells are computed.
+    The region is one band of diagonals: row by row, only its cells are computed. It must be longer than the passage
+    by as many characters as the band has further diagonals.
     """
     width = len(region) - len(passage) + 1
-    if width < 1:
-        region = np.concatenate([region, np.zeros(1 - width, np.uint32)])
-        width = 1
     steps = np.arange(width)
     row = np.zeros(width, np.int64)
     for i, code in enumerate(passage):
@@ -116,9 +116,13 @@ class Passages:
         if len(codes) >= self.q and len(self.grams):
             for passage, diagonal in self.regions(codes):
                 item, budget, length = self.items[passage], int(self.budget[passage]), len(self.codes[passage])
-                low = max(0, diagonal - budget)
+                low = diagonal - budget
                 high = diagonal + length + 3 * budget + 2
-                cost, end = edits(self.codes[passage], codes[low:high])
+                # Near the ends of a document the band must be as wide as elsewhere.
+                region = np.full(high - low, _OUTSIDE)
+                inside = codes[max(0, low) : high]
+                region[max(0, -low) :][: len(inside)] = inside
+                cost, end = edits(self.codes[passage], region)
                 if cost <= budget:
                     end = min(low + end, len(codes))
                     best[item] = min(best.get(item, (cost, end, end)), (cost, max(0, end - length), end))

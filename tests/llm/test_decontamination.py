@@ -32,17 +32,24 @@ def distance(a, b):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.integers(0, 10**6), st.integers(0, 12))
-def test_a_passage_within_the_budget_is_always_found(seed, n):
+@given(st.integers(0, 10**6), st.integers(0, 12), st.sampled_from([(50, 50), (0, 50), (50, 0), (0, 0)]))
+def test_a_passage_within_the_budget_is_always_found(seed, n, around):
     item = prose(seed, 30)[:150]
     copy = edited(item, n, seed)
-    text = prose(seed + 1, 50) + copy + prose(seed + 2, 50)
+    text = prose(seed + 1, around[0]) + copy + prose(seed + 2, around[1])
     found = d.Passages([(1, item)], d.Q, d.ERROR_RATE, d.PASSAGE).search(text)
     least = distance(item, text)
     assert bool(found) == (least <= int(len(item) * d.ERROR_RATE))
     assert not found or found[0][3] == least
 
 
+def test_a_deletion_at_the_edge_of_a_document_costs_one_edit():
+    item, more = prose(1, 60)[:200], prose(2, 50)
+    passages = d.Passages([(1, item)], d.Q, d.ERROR_RATE, d.PASSAGE)
+    for text in (item[:100] + item[101:], more + item[:-1], item[1:] + more, item[:50] + item[51:] + more):
+        assert [(h[0], h[3]) for h in passages.search(text)] == [(1, 1)]
+
+
 def test_documents_with_edited_and_partial_passages(spark, docs_of):
     items = {i: prose(1000 + i, 40) for i in range(30)} | {30: prose(5, 300)}
     rows = [(i, t) for i, t in items.items()] + [(31, "short"), (32, None), (None, prose(77, 40)), (3, items[3])]

@@ -24,11 +24,13 @@ def _keys(text: Column) -> Column:
 def boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The boilerplate line keys of each site of ``docs(text, site)``: one row per site that has any.
 
-    A line counts once per page. At most (mean lines per page) / ``ratio`` keys can pass for one site.
+    Pages with the same lines are copies of one text and count as one page, so that an article is not taken for
+    boilerplate where it was copied. A line counts once per page. At most (mean lines per page) / ``ratio`` keys can pass for one site.
     """
-    pages = docs.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = docs.select("site", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
-    lines = lines.where(F.col("line").isNotNull()).groupBy("site", "line").agg(F.count("*").alias("on"))
+    texts = docs.select("site", F.array_compact(_keys(F.col("text"))).alias("lines"))
+    texts = texts.withColumn("copy", F.xxhash64("lines")).dropDuplicates(["site", "copy"])
+    pages = texts.groupBy("site").agg(F.count("*").alias("pages"))
+    lines = texts.select("site", F.explode(F.array_distinct("lines")).alias("line")).groupBy("site", "line").agg(F.count("*").alias("on"))
     common = lines.where(F.col("on") >= min_pages).join(pages, "site").where(F.col("on") > ratio * F.col("pages"))
     return common.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
 

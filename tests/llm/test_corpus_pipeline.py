@@ -29,6 +29,14 @@ def test_each_stage_takes_out_what_it_should(spark, docs_of, tmp_path):
     assert back[null] == ""
 
 
+def test_one_copy_of_an_article_keeps_its_text(spark, docs_of):
+    article = "\n".join(prose(i, 12) for i in range(8))
+    docs = docs_of([(article if i < 5 else prose(100 + i, 40), "en", "a") for i in range(30)])
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert [r.doc_id for r in docs.where(docs.text == article).collect()] == [0] and docs.count() == 26
+
+
 def test_stages_keep_the_columns_of_documents(spark, docs_of, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

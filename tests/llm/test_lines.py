@@ -35,3 +35,10 @@ def test_a_line_counts_once_a_page_and_needs_enough_pages(docs_of):
     docs = docs_of([("same\nsame\nsame\nsame\nsame\nsame", None, "a"), ("x", None, "a")])
     assert lines.drop_boilerplate(docs, F.col("source"), 0.1, 3).where("n_dropped > 0").count() == 0
     assert lines.drop_boilerplate(docs_of([]), F.col("source")).count() == 0
+
+
+def test_copies_of_a_text_count_as_one_page(docs_of):
+    rows = [(f"{' ' * i}first line\nsecond line" + "\n" * i, None, "a") for i in range(6)]
+    rows += [(f"own line {i}\nfooter", None, "a") for i in range(6)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(docs_of(rows), F.col("source")).collect()}
+    assert got == {i: t if i < 6 else f"own line {i - 6}" for i, (t, _, _) in enumerate(rows)}

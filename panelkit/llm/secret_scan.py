@@ -22,9 +22,11 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Characters in a window, and per character class the bits per character at which a window counts as random.
 WINDOW = 20
 CLASSES = {"^[0-9]+$": math.inf, "^[0-9A-Fa-f]+$": 2.9, "^[A-Za-z_-]+$": 4.0, "^[A-Za-z0-9]+$": 3.7, "^.+$": 3.8}
-#: Strings that look random but are not secret: identifiers in UUID form, alphabets, digits in order, paths.
+#: Parts that look random but are not secret: identifiers in UUID form, alphabets, digits in order, and the words of a
+#: path. What stands beside them is judged on its own.
 ALLOWED = (
-    r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|(?i)abcdefghij|0123456789|1234567890|(/[a-z_-]+){3}"
+    r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+    r"|(?i)abcdefghij(k(l(m(n(o(p(q(r(s(t(u(v(w(x(yz?)?)?)?)?)?)?)?)?)?)?)?)?)?)?)?|0?1234567890?|(/[a-z_-]{1,19}(?![^/])){2,}"
 )
 
 KINDS = ("assign", "access", "hex", "entropy")
@@ -80,10 +82,16 @@ def highest_entropy(value: Column, window: int) -> Column:
 
 
 def _random(value: Column, classes: dict[str, float], allowed: str, window: int) -> Column:
-    limit = F.lit(None).cast("double")
-    for pattern, bits in reversed(classes.items()):
-        limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
-    return ~value.rlike(allowed) & (highest_entropy(value, window) >= limit)
+    """Whether any part of the value between allowed ones is random."""
+
+    def random(part: Column) -> Column:
+        limit = F.lit(None).cast("double")
+        for pattern, bits in reversed(classes.items()):
+            limit = F.when(part.rlike(pattern), F.lit(bits)).otherwise(limit)
+        return (F.length(part) >= window) & (highest_entropy(part, window) >= limit)
+
+    parts = F.transform(F.split(value, allowed), lambda part: F.regexp_replace(part, "^/+|/+$", ""))
+    return F.coalesce(F.exists(F.when(value.rlike(allowed), parts).otherwise(F.array(value)), random), F.lit(False))
 
 
 def _spans(kind: str, pattern: str, test: Callable[[Column], Column] | None = None) -> Column:
@@ -104,8 +112,8 @@ def find_secrets(
 
     ``spans`` is an array of (start, kind, end), kind as an index into ``KINDS``, in code points with the end
     exclusive, sorted by start and kind: assigned passwords and tokens of six or more characters, access keys, long
-    hexadecimal runs, and strings that match a character class of ``classes`` (the first that fits) and have a window
-    of at least its entropy, unless ``allowed`` matches them. A null text counts as empty and has no spans.
+    hexadecimal runs, and strings of which a part matches a character class of ``classes`` (the first that fits) and has
+    a window of at least its entropy. Parts end where ``allowed`` matches; the span is the whole string. A null text counts as empty and has no spans.
     """
     text = F.col("text")
     hits = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(

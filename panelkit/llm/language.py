@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from panelkit.llm.corpus import documents, in_fold, map_rows
 
 UNDETERMINED = "und"
+#: The longest dictionary, in bytes.
+DICTIONARY_BYTES = 1 << 17
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -27,8 +29,9 @@ def language_dictionaries(
     """Raw dictionary content for every language in ``labelled(text, lang)``.
 
     The sample is bounded: ``texts_per_language`` distinct texts, chosen by hash, of each of which
-    ``characters_per_text`` characters from its middle are used. All dictionaries are cut to the length of the shortest, so that none wins by
-    size. Rows without text or language are left out.
+    ``characters_per_text`` characters from its middle are used. Each dictionary is cut to a power of two, at most
+    ``DICTIONARY_BYTES``, so that languages with about as much text have dictionaries of one size. A language without
+    letters has none. Rows without text or language are left out.
     """
     rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     start = F.greatest(F.lit(1), ((F.length("text") - characters_per_text) / 2).cast("int"))
@@ -39,26 +42,42 @@ def language_dictionaries(
     for row in sample.orderBy("lang", "place").collect():
         out.setdefault(row.lang, []).append(row.part)
     contents = {lang: words_of(" ".join(parts)).encode() for lang, parts in out.items()}
-    shortest = min(map(len, contents.values()), default=0)
-    return {lang: content[:shortest] for lang, content in contents.items() if shortest}
+    return {lang: c[: min(DICTIONARY_BYTES, 1 << len(c).bit_length() - 1)] for lang, c in contents.items() if c}
+
+
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    data.precompute_compress(level=level)
+    return zstandard.ZstdCompressor(level=level, dict_data=data, write_content_size=False)
+
+
+def handicaps(dictionaries: dict[str, bytes], level: int, block: int) -> dict[str, float]:
+    """By how much a text's size under each dictionary is divided, to make up for a dictionary shorter than others.
+
+    A longer dictionary helps a little even with texts of another language. How much is measured on the language's own
+    words under the longer dictionaries, whole and cut to the same length; the one that gains least counts, as others
+    may be of a related language.
+    """
+    out = {}
+    for lang, content in dictionaries.items():
+        longer = sorted((c for c in dictionaries.values() if len(c) > len(content)), key=len, reverse=True)[:8]
+        sizes = [[len(_compressor(d, level).compress(content[:block])) for d in (c[: len(content)], c)] for c in longer]
+        out[lang] = max(1.0, min((cut / whole for cut, whole in sizes), default=1.0))
+    return out
 
 
 class Compressors:
     """Compressed sizes of a text under each language's dictionary."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int, block: int):
+    def __init__(self, dictionaries: dict[str, bytes], divisors: dict[str, float], level: int, block: int):
         self.block = block
-        self.by_language = []
-        for lang, content in sorted(dictionaries.items()):
-            data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=level)
-            self.by_language.append((lang, zstandard.ZstdCompressor(level=level, dict_data=data, write_content_size=False)))
-
-    def sizes(self, text: str) -> list[tuple[int, str]]:
-        """Sizes in bytes, smallest first. Blocks are compressed apart, so that a long text cannot stand in for the dictionary."""
+        self.by_language = [(lang, divisors[lang], _compressor(c, level)) for lang, c in sorted(dictionaries.items())]
+
+    def sizes(self, text: str) -> list[tuple[float, str]]:
+        """Sizes in bytes after division by each language's handicap, smallest first. Blocks are compressed apart, so that a long text cannot stand in for the dictionary."""
         data = memoryview(text.encode("utf-8", "replace"))
         blocks = [data[i : i + self.block] for i in range(0, len(data), self.block)]
-        return sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.by_language)
+        return sorted((sum(len(c.compress(b)) for b in blocks) / by, lang) for lang, by, c in self.by_language)
 
 
 def identify(
@@ -71,8 +90,10 @@ def identify(
     with score 0; so is every text if there is no dictionary. Equal sizes go to the first language by name.
     """
 
+    divisors = handicaps(dictionaries, level, block)
+
     def rows(texts: Iterable[tuple]) -> Iterator[tuple]:
-        compressors = Compressors(dictionaries, level, block)
+        compressors = Compressors(dictionaries, divisors, level, block)
         for doc_id, text in texts:
             words = words_of(text or "")
             if not words or not dictionaries:

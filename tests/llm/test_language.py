@@ -24,6 +24,23 @@ def test_languages_are_told_apart(docs_of):
     assert not got[3].accepted and got[0].accepted
 
 
+def test_a_tiny_or_letterless_language_leaves_the_others_alone(docs_of):
+    rows = [(text(lang, 80, i), lang, None) for i in range(40) for lang in "xy"]
+    rows += [("ab", "a", None), ("12 -- 34", "b", None)]
+    found = language.language_dictionaries(docs_of(rows))
+    assert sorted(found) == ["a", "x", "y"] and min(len(found[lang]) for lang in "xy") > 10_000
+    held = docs_of([text(lang, n, 900 + n) for n in (3, 10, 60) for lang in "xy"])
+    assert [r.lang_pred for r in language.identify(held, found).orderBy("doc_id").collect()] == ["x", "y"] * 3
+
+
+def test_a_language_with_little_text_is_still_found(docs_of):
+    rows = [(text("x", 80, i), "x", None) for i in range(40)] + [(text("y", 40, i), "y", None) for i in range(2)]
+    found = language.language_dictionaries(docs_of(rows))
+    assert len(found["y"]) < len(found["x"]) / 8
+    held = docs_of([text(lang, 40, 900 + i) for i in range(5) for lang in "xy"])
+    assert [r.lang_pred for r in language.identify(held, found).orderBy("doc_id").collect()] == ["x", "y"] * 5
+
+
 def test_without_labels_every_text_is_undetermined(docs_of):
     assert language.language_dictionaries(docs_of([("abc", None, None)])) == {}
     assert [r.lang_pred for r in language.identify(docs_of(["abc"]), {}).collect()] == ["und"]

@@ -1,8 +1,8 @@
 """Personal data in text: known forms, and the words around them that give their owners away.
 
-Masking an e-mail address is not enough if words beside it occur almost only with that address. How strongly a word
-discloses a protected value is estimated from the corpus: the share of the documents with the word in which it stands
-beside that value. Words above a threshold are removed as well.
+Masking an e-mail address is not enough if other words occur almost only in documents with that address. How strongly a
+word discloses a protected value is estimated from the corpus: the share of the documents with the word that hold the
+value too. Words above a threshold are removed as well, wherever they stand.
 """
 
 from __future__ import annotations
@@ -72,37 +72,46 @@ def _key(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode("utf-8", "replace")) - 2**63
 
 
-def surroundings(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[tuple]:
-    """(term, start, end, value, setting) for each word within ``reach`` characters of a protected value.
+def values(text: str, spans: list[tuple[int, int, int]], reach: int) -> dict[int, int]:
+    """The protected values of a text by key, each with its setting.
 
-    ``setting`` identifies the surrounding text, so that copies of one passage count as one observation.
+    The setting identifies the text within ``reach`` characters, so that copies of one passage count as one observation.
     """
-    taken = sorted((start, end) for _, start, end in spans)
+    out: dict[int, int] = {}
     for kind, start, end in spans:
         value = text[start:end].lower() if kind < 2 else NOT_DIGIT.sub("", text[start:end])
-        low, high = max(0, start - reach), min(len(text), end + reach)
-        setting = _key(text[low:high])
-        for m in WORD.finditer(text, low, high):
-            whole = (m.start() > low or low == 0 or text[low - 1].isspace()) and (
-                m.end() < high or high == len(text) or text[high].isspace()
-            )
-            if whole and not any(s < m.end() and m.start() < e for s, e in taken):
-                yield m[0].lower(), m.start(), m.end(), _key(f"{kind}:{value}"), setting
+        key, setting = _key(f"{kind}:{value}"), _key(text[max(0, start - reach) : end + reach])
+        out[key] = min(out.get(key, setting), setting)
+    return out
+
 
+def words_outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """(word in lower case, start, end) of every word that no span touches."""
+    taken, at, reached = sorted((start, end) for _, start, end in spans), 0, 0
+    for m in WORD.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            reached = max(reached, taken[at][1])
+            at += 1
+        if reached <= m.start():
+            yield m[0].lower(), m.start(), m.end()
 
-def disclosing_terms(around: DataFrame, docs: DataFrame, threshold: float, min_settings: int) -> DataFrame:
-    """(value, term) where the term stands beside the value in at least ``threshold`` of the documents that have it.
 
-    ``around(doc_id, term, value, setting)`` lists the words beside protected values. Pairs seen in fewer than
-    ``min_settings`` different surroundings are left out. The frequencies of terms cover all of ``docs``.
+def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, min_settings: int) -> DataFrame:
+    """The terms that disclose a value: at least ``threshold`` of the documents that have the term hold the value too.
+
+    ``found(held, words)`` has the protected values, with their settings, and the distinct words of each document with
+    any. Pairs seen in fewer than ``min_settings`` different settings are left out. The frequencies of terms cover all
+    of ``docs``.
     """
-    pairs = around.groupBy("value", "term", "doc_id").agg(F.min("setting").alias("setting"))
+    held = found.select("words", F.inline("held"))
+    repeated = held.groupBy("value").agg(F.count_distinct("setting").alias("n")).where(F.col("n") >= min_settings)
+    pairs = held.join(repeated.select("value"), "value").select("value", "setting", F.explode("words").alias("term"))
     pairs = pairs.groupBy("value", "term", "setting").agg(F.count("*").alias("docs"))
     pairs = pairs.groupBy("value", "term").agg(F.sum("docs").alias("together"), F.count("*").alias("settings"))
-    pairs = pairs.where(F.col("settings") >= min_settings)
+    pairs = pairs.where(F.col("settings") >= min_settings).groupBy("term").agg(F.max("together").alias("together"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    return pairs.join(frequency, "term").where(F.col("together") >= threshold * F.col("n")).select("value", "term")
+    return pairs.join(frequency, "term").where(F.col("together") >= threshold * F.col("n")).select("term")
 
 
 def find_personal_data(
@@ -111,30 +120,29 @@ def find_personal_data(
     """Spans to remove from every whole text of ``docs(doc_id, text)``: one row per row of ``docs``.
 
     ``spans`` is an array of (kind, start, end), kind as an index into ``KINDS``, in code points with the end
-    exclusive: personal data of known form, then terms that disclose it. Terms are judged per protected value and
-    removed where they stand within ``reach`` characters of it. A null text counts as empty and has no spans.
-    Rows with the same id share their terms.
+    exclusive: personal data of known form, then terms that disclose it. Terms are judged per protected value, over
+    whole documents, and removed wherever they stand, also in documents without the value. Passages that are equal
+    within ``reach`` characters of a value count as one observation. A null text counts as empty and has no spans.
     """
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+
+    def observe(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for _, text in rows:
+            if spans := personal_data(text or ""):
+                held = [{"value": v, "setting": s} for v, s in values(text, spans, reach).items()]
+                yield held, list({word for word, _, _ in words_outside(text, spans)})
 
-    def rows(texts: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text in texts:
+    found = materialize(map_rows(texts, observe, "held array<struct<value:bigint,setting:bigint>>, words array<string>", 256))
+    terms = frozenset(r.term for r in disclosing_terms(found, docs, threshold, min_settings).collect())
+
+    def mark(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
             spans = personal_data(text or "")
-            yield doc_id, spans, list(surroundings(text, spans, reach)) if spans else []
-
-    found = materialize(
-        map_rows(
-            docs.select(F.col("doc_id").cast("bigint"), "text"),
-            rows,
-            "doc_id bigint, spans array<struct<kind:int,start:int,end:int>>, "
-            "around array<struct<term:string,start:int,end:int,value:bigint,setting:bigint>>",
-        )
-    )
-    around = found.select("doc_id", F.inline("around"))
-    disclosing = disclosing_terms(around, docs, threshold, min_settings)
-    term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
-    terms = around.join(disclosing, ["value", "term"]).groupBy("doc_id").agg(F.collect_set(term).alias("terms"))
-    spans = F.concat("spans", F.coalesce(F.array_sort("terms"), F.array().cast("array<struct<kind:int,start:int,end:int>>")))
-    return found.select("doc_id", "spans").join(terms, "doc_id", "left").select("doc_id", spans.alias("spans"))
+            if terms and text and not terms.isdisjoint(map(str.lower, WORD.findall(text))):
+                spans += [(KINDS.index("term"), start, end) for word, start, end in words_outside(text, spans) if word in terms]
+            yield doc_id, spans
+
+    return map_rows(texts, mark, "doc_id bigint, spans array<struct<kind:int,start:int,end:int>>")
 
 
 def mask(text: str, spans: Iterable[tuple[int, int, int]]) -> str:

@@ -43,11 +43,20 @@ def test_words_that_give_an_address_away_are_removed(docs_of):
     assert len(rows) == len(texts)
     masked = privacy.mask(texts[0], [tuple(s) for s in rows[0]])
     assert masked == "the alpha beta [term] [term] [term] [email] the ateb ahpla"
-    assert rows[5] == rows[10] == rows[11] == rows[13] == []
+    assert rows[5] == rows[10] == rows[11] == []
+    assert [tuple(s) for s in rows[13]] == [(4, 0, 7)]
     assert [s.kind for s in rows[12]] == [2, 3]
     assert privacy.find_personal_data(docs_of([])).count() == 0
 
 
+# Made-up people and addresses.
+def test_a_name_far_from_the_address_is_removed(docs_of):
+    texts = [f"quagmire {i} {'the rest ' * 30} of it by mail {i} q.x@mail.example.org" for i in range(4)]
+    docs = docs_of([*texts, "the  quagmire", *["the rest of it by mail"] * 9])
+    rows = {r.doc_id: [tuple(s) for s in r.spans if s.kind == 4] for r in privacy.find_personal_data(docs).collect()}
+    assert rows == {i: [(4, 0, 8)] if i < 4 else [(4, 5, 13)] if i == 4 else [] for i in range(14)}
+
+
 def test_long_runs_take_linear_time():
     for run in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" * 100_000, "a@" * 100_000):
         privacy.personal_data(run)

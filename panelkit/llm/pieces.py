@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from panelkit.llm.corpus import documents, map_rows, stored
 
 BLANK = "▁"
-#: Pieces do not run on from a letter or digit to anything else, nor on to a blank: words end there. The lengths keep
-#: the boundaries of a word within the 63 bits of a mask.
+#: Pieces do not run on from a letter or digit to anything else, nor on to a blank: words end there.
 _LETTER = r"\p{L}\p{N}\p{M}"
-WORD = (
-    rf"{BLANK}{{0,16}}[^{_LETTER}{BLANK}]{{0,8}}[{_LETTER}]{{1,36}}|{BLANK}{{0,16}}[^{_LETTER}{BLANK}]{{1,8}}|{BLANK}{{1,16}}"
-)
+WORD = rf"{BLANK}*+[^{_LETTER}{BLANK}]*+[{_LETTER}]++|{BLANK}*+[^{_LETTER}{BLANK}]++|{BLANK}++"
+#: Words whose boundaries fit the 63 bits of a mask and that have no long run of blanks or symbols, in which a merge can make an
+#: earlier one possible again. Other words are merged step by step.
+SHORT = rf"^{BLANK}{{0,15}}[^{_LETTER}{BLANK}]{{0,8}}[{_LETTER}]{{0,36}}$"
 #: Characters of text whose words are looked up together in one task.
 GROUP_CHARACTERS = 2_000_000
 #: Words that are encoded once for all groups, and the characters of text from which the commonest are chosen. This
@@ -131,11 +132,42 @@ def _encoded(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataF
     return edges.select(*keys, "word", segment(F.col("edges"), F.length("word")).alias("ids"), "seen_in")
 
 
+def merge_pieces(word: str, known: dict[str, tuple[int, int]]) -> list[int]:
+    """The ids of the pieces of a word of any length, given (rank, id) by piece; characters as in ``lattice``.
+
+    Of all neighbours that make a piece together, those of the least rank are merged first, from the left.
+    """
+    n = len(word)
+    end, before, waiting = list(range(1, n + 1)), list(range(-1, n)), []
+
+    def offer(left: int) -> None:
+        middle = end[left]
+        if middle < n and (piece := known.get(word[left : end[middle]])):
+            heappush(waiting, (piece[0], left, middle, end[middle]))
+
+    for i in range(n - 1):
+        offer(i)
+    while waiting:
+        _, left, middle, right = heappop(waiting)
+        if end[left] == middle and end[middle] == right:
+            end[left], end[middle], before[right] = right, -1, left
+            offer(left)
+            if before[left] >= 0:
+                offer(before[left])
+    ids, at = [], 0
+    while at < n:
+        piece = word[at : end[at]]
+        ids.append(known[piece][1] if piece in known else -1 - ord(piece))
+        at = end[at]
+    return ids
+
+
 def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFrame:
     """The commonest words of a sample of ``texts(doc_id, text)``, encoded: at most ``COMMON_WORDS`` rows."""
     share = min(1.0, SAMPLE_CHARACTERS / max(1, total))
     sample = texts.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    words = words.where(F.col("word").rlike(SHORT))
     words = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
     # Dealt anew, as a sorted limit leaves all its rows in one partition.
     words = words.select("word", F.lit(0).cast("bigint").alias("seen_in")).repartition("word")
@@ -160,7 +192,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
     dealt = texts.select(part, "doc_id", "text").repartition(4 * groups, "part")  # so many that few of them get several groups
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     # Both branches read the same columns, so that Spark shuffles the documents once for both.
-    distinct = dealt.select("part", "doc_id", F.explode(words).alias("word")).groupBy("part", "word").agg(F.min("doc_id").alias("seen_in"))
+    distinct = dealt.select("part", "doc_id", F.explode(words).alias("word")).where(F.col("word").rlike(SHORT))
+    distinct = distinct.groupBy("part", "word").agg(F.min("doc_id").alias("seen_in"))
     distinct = distinct.join(F.broadcast(common.select("word")), "word", "left_anti")
     encoded = _encoded(distinct, vocabulary, ["part"]).withColumnRenamed("part", "dictionary")
     joined = dealt.select("part", "doc_id", words.alias("words")).groupBy("part").cogroup(encoded.groupBy("dictionary"))
@@ -169,11 +202,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
 
 def _assembler(vocabulary: Vocabulary, common: pa.Table):
     byte_ids, meaning = vocabulary.byte_ids, vocabulary.as_bytes()
+    known = {p: (int(r), i) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None}
 
     def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         """Put the ids of each word in the places where the group's documents have it."""
         columns = ["word", "ids"]
-        encoded = pa.concat_tables([encoded.select(columns), common.select(columns).cast(encoded.select(columns).schema)])
+        encoded = encoded.select(columns)
+        words = texts["words"].combine_chunks().flatten()
+        encoded = pa.concat_tables([encoded, common.select(columns).cast(encoded.schema)])
+        distinct = words.unique()
+        rest = distinct.filter(pc.invert(pc.is_in(distinct, value_set=encoded["word"].combine_chunks())))
+        merged = pa.array([merge_pieces(w, known) for w in rest.to_pylist()], pa.list_(pa.int32()))
+        encoded = pa.concat_tables([encoded, pa.table({"word": rest, "ids": merged}).cast(encoded.schema)])
         ids = encoded["ids"].combine_chunks()
         values, sizes = ids.flatten().to_numpy(zero_copy_only=False), ids.value_lengths().to_numpy(zero_copy_only=False)
         if (values < 0).any():
@@ -183,7 +223,6 @@ def _assembler(vocabulary: Vocabulary, common: pa.Table):
             values = np.array([i for s in spelt for i in s], np.int32)
         firsts = np.cumsum(sizes) - sizes
         lists = texts["words"].combine_chunks()
-        words = lists.flatten()
         at = pc.index_in(words, value_set=encoded["word"].combine_chunks()).to_numpy(zero_copy_only=False)
         at = at.astype(np.int64)
         ends = np.cumsum(sizes[at])

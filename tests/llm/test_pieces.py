@@ -40,6 +40,20 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs_of, vocabulary):
         assert back == dict(enumerate([*TEXTS, "", "", "y" * 100_000]))
 
 
+def test_long_runs_have_the_ids_of_the_library(docs_of, vocabulary):
+    import hashlib
+
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    )
+    texts = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(300)]
+    texts += [f"a{' ' * (n % 40)}{c * n} b{c * n}" for c in "-=*.#_/ é語\n" for n in (9, 16, 17, 20, 33, 61, 62, 80, 200)]
+    got = {r.doc_id: r for r in pieces.encode(docs_of(texts), vocabulary).collect()}
+    assert [t for i, t in enumerate(texts) if got[i].ids != library.encode(t) or not got[i].exact] == []
+
+
 def test_empty_table_and_repeated_rows(docs_of, vocabulary):
     assert pieces.encode(docs_of([]), vocabulary).count() == 0
     docs = docs_of(["one two"])

@@ -19,21 +19,15 @@ def annotate_failures(df: DataFrame, rules: Sequence[tuple[str, Column]], out: s
     return df.withColumn(out, arr)
 
 
-def split_valid(df: DataFrame, errors: str, rejecting: Sequence[str] | None = None):
-    """(passed, failed): a row fails when it has any of the rejecting messages.
+def outcomes(df: DataFrame, valid: Column, errors: str = "errors") -> DataFrame:
+    """Each row as ``valid`` or ``invalid`` in the column ``outcome``, and once more as ``failure`` for each error.
 
-    With ``rejecting`` None, any message rejects; others are warnings.
+    Written with ``partitionBy("outcome")``, one pass over the data makes all three tables.
     """
-    if rejecting is None:
-        bad = F.size(errors) > 0
-    else:
-        bad = F.arrays_overlap(F.col(errors), F.array(*[F.lit(m) for m in rejecting]))
-    return df.where(~bad), df.where(bad)
-
-
-def failures_long(df: DataFrame, keys: Sequence[str], errors: str = "errors") -> DataFrame:
-    """One row per (row key, failed message)."""
-    return df.select(*keys, F.explode(errors).alias("failure"))
+    own = F.when(valid, "valid").otherwise("invalid")
+    row = F.struct(own.alias("outcome"), F.lit(None).cast("string").alias("failure"))
+    failed = F.transform(errors, lambda e: F.struct(F.lit("failure").alias("outcome"), e.alias("failure")))
+    return df.select("*", F.explode(F.concat(F.array(row), failed)).alias("to")).select(*df.columns, "to.*")
 
 
 def in_range(c: Column, low=None, high=None, *, inclusive=(True, True), allow_null=False) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.random import hash_uniform
 from panelkit.functions.recode import recode, yes_no_code
 from panelkit.plans.tables import visits_once
+from panelkit.sources import text_files
 
 WINDOW_DAYS = 14
 
@@ -117,3 +118,10 @@ def export_coded(spark: SparkSession, root: str) -> DataFrame:
         recode("work_status", WORK_STATUS_CODES, default=None).cast("int").alias("work_status_code"),
         yes_no_code("think_had_covid").cast("int").alias("think_had_covid_code"),
     )
+
+
+def write_coded_export(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the coded visits as one file, ``coded/visits.txt``, and its manifest."""
+    coded = export_coded(spark, root)
+    place = [F.lit("coded").alias("folder"), F.lit("visits.txt").alias("file_name"), F.lit("|".join(coded.columns)).alias("header")]
+    return text_files.write(coded.select(*place, text_files.record(coded.columns).alias("record")), out, coded.columns)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import joins
+from panelkit.operators import joins, rules
 from panelkit.operators import validate as V
 from panelkit.plans import demographics, ingest, occupation, validation
 from panelkit.plans.tables import table
@@ -42,12 +42,27 @@ def run_quarantine(
     sinks.write_table(patched, os.path.join(out, "responses"))
 
 
+def _write_outcomes(judged: DataFrame, valid: str, out: str) -> None:
+    """Write ``{out}/outcome=valid``, ``outcome=invalid`` and ``outcome=failure`` (a row for each error) in one pass."""
+    V.outcomes(judged, F.col(valid)).write.mode("overwrite").partitionBy("outcome").parquet(out)
+
+
 def run_validation(spark: SparkSession, root: str, out: str) -> None:
-    """Write valid rows, invalid rows and one row per failure."""
+    """Write valid rows, invalid rows and one row per failure of the delivered responses."""
     rows = validation.validate_rows(table(spark, root, "visits").dropDuplicates(["visit_id", "source_file"]))
-    sinks.write_table(rows.where("valid"), os.path.join(out, "valid"))
-    sinks.write_table(rows.where(~F.col("valid")), os.path.join(out, "invalid"))
-    sinks.write_table(V.failures_long(rows, ["visit_id", "source_file"]), os.path.join(out, "failures"))
+    _write_outcomes(rows, "valid", out)
+
+
+def run_swab_validation(spark: SparkSession, root: str, out: str) -> None:
+    """Write valid swab results with their warnings, invalid ones, and one row per failure."""
+    _write_outcomes(validation.split_valid(spark, root), "valid_any", out)
+
+
+def run_column_checks(spark: SparkSession, root: str, rules_path: str, out: str) -> None:
+    """Write the cells that break a rule of the table at ``rules_path``, which is made with the usual rules if missing."""
+    if not sinks.exists(spark, rules_path):
+        spark.createDataFrame(validation.CELL_RULES, rules.RULES).write.parquet(rules_path)
+    sinks.write_table(validation.column_checks(spark, root, spark.read.parquet(rules_path)), out)
 
 
 def run_lab_file_audit(spark: SparkSession, root: str, ledger: str, *, run_id: str | None = None) -> DataFrame:
@@ -71,7 +86,7 @@ def run_reuse_imputations(df: DataFrame, memo: DataFrame, id_column: str, column
 def run_memoised_job_coding(spark: SparkSession, root: str, lookup_path: str) -> DataFrame:
     """Classify only job texts not yet coded, here or in the stored lookup, and append them with their labels."""
     new = occupation.memoised_job_coding(spark, root)
-    if sinks._exists(spark, lookup_path):
+    if sinks.exists(spark, lookup_path):
         known = materialize(spark.read.parquet(lookup_path).select(F.col("job_title").alias("t"), F.col("job_role").alias("r")))
         same = F.col("job_title").eqNullSafe(F.col("t")) & F.col("job_role").eqNullSafe(F.col("r"))
         new = new.join(known, same, "left_anti")
@@ -84,23 +99,6 @@ def run_memoised_job_coding(spark: SparkSession, root: str, lookup_path: str) ->
     return coded
 
 
-def apply_translations(visits: DataFrame, translations: DataFrame) -> DataFrame:
-    """Apply returned translations as compare-and-set patches.
-
-    ``translations`` has (visit_id, column, original, translated); a cell is
-    replaced only where it still equals the original text.
-    """
-    patches = translations.select(
-        F.lit("visit_id").alias("id_column_name"),
-        F.col("visit_id").alias("id"),
-        F.lit("translation").alias("dataset_name"),
-        F.col("column").alias("target_column_name"),
-        F.col("original").alias("old_value"),
-        F.col("translated").alias("new_value"),
-    )
-    return joins.apply_cell_patches(visits, patches, id_column="visit_id", dataset_name="translation")
-
-
 def run_incremental_load(
     spark: SparkSession, root: str, out: str, *, start_date: str, end_date: str, run_id: str | None = None
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import spread_nulls
 from panelkit.functions import dates as D
+from panelkit.operators import rules as R
 from panelkit.operators import validate as V
+from panelkit.operators.joins import spread_nulls
 from panelkit.plans.labs import earliest_delivery
 from panelkit.plans.tables import table
 
@@ -179,3 +180,45 @@ def expected_change_rate(
         "changed_rows",
         F.when(F.col("changed_rows") > 0, 100.0 * F.col("__s.__hit") / F.col("changed_rows")).alias("rate"),
     )
+
+
+#: The rules that a new rule table starts with, in the columns of ``operators.rules.RULES``.
+CELL_RULES = (
+    ("status given", "visit_status", "given", None, None, None, None, None),
+    ("blood format", "blood_sample_barcode", "matches", "^BL[D-G][0-9]{8}\\z", None, None, None, None),
+    ("swab prefix", "swab_sample_barcode", "matches", "^SW", None, None, None, None),
+    ("main vaccine", "vaccine_type_1", "one of", None, ["Pfizer", "AstraZeneca", "Moderna"], None, None, None),
+    ("age range", "member_age_1", "number between", None, None, "2", "105", None),
+    ("illness date", "think_had_covid_date", "date between", None, None, "2019-11-17", None, "visit_datetime"),
+)
+
+
+def column_checks(spark: SparkSession, root: str, rules: DataFrame | None = None) -> DataFrame:
+    """The cells of the delivered responses that break a rule of the given table, or of ``CELL_RULES``."""
+    if rules is None:
+        rules = spark.createDataFrame(CELL_RULES, R.RULES)
+    return R.failing_cells(_file_rows(spark, root), rules, ["visit_id", "source_file"])
+
+
+SELECTED_ERRORS = ("result missing", "test date missing")
+
+
+def judge_swab_results(results: DataFrame) -> DataFrame:
+    """Distinct swab results with what is wrong with them, and whether any or all of the selected errors apply."""
+    result = F.lower(F.trim("result"))
+    targets = [F.coalesce(F.col(c), F.lit(0.0)) for c in ("ct_orf1ab", "ct_n_gene", "ct_s_gene")]
+    found = reduce(lambda a, b: a | b, [(t > 0) & ~F.isnan(t) for t in targets])
+    rules = [
+        ("result missing", ~F.coalesce(result.isin("negative", "positive", "void"), F.lit(False))),
+        ("test date missing", F.col("pcr_datetime").isNull()),
+        ("positive without target", (result == "positive") & ~found),
+        ("void without reason", (result == "void") & F.col("void_reason").isNull()),
+    ]
+    out = V.annotate_failures(results.distinct(), rules)
+    selected = F.size(F.array_intersect("errors", F.array(*map(F.lit, SELECTED_ERRORS))))
+    return out.withColumns({"valid_any": selected == 0, "valid_all": selected < len(SELECTED_ERRORS)})
+
+
+def split_valid(spark: SparkSession, root: str) -> DataFrame:
+    """Swab results with their errors; those with a selected error are not valid, others are warnings."""
+    return judge_swab_results(table(spark, root, "swab_results"))

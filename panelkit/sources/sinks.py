@@ -41,7 +41,7 @@ def write_table(
     """
     spark = df.sparkSession
     writer_opts = {"partitionOverwriteMode": "dynamic"} if partition_by else {}
-    if mode == "append" and _exists(spark, path):
+    if mode == "append" and exists(spark, path):
         stored = spark.read.parquet(path)
         if set(stored.columns) != set(df.columns):
             if error_if_columns_differ:
@@ -71,7 +71,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -114,7 +114,7 @@ def append_ledger(entries: DataFrame, ledger_path: str) -> None:
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    if _exists(spark, ledger_path):
+    if exists(spark, ledger_path):
         return spark.read.parquet(ledger_path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -129,39 +129,6 @@ def loaded_files(ledger: DataFrame, dataset_name: str) -> DataFrame:
     return mine.groupBy("source_file").agg(last.alias("marked")).where(~F.col("marked")).select("source_file")
 
 
-def export_delimited(df: DataFrame, folder: str, *, sep: str = "|", single_file: bool = False) -> None:
-    """Write a delimited export with a header; one file only on request (it is written by one task)."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(folder)
-
-
-def export_manifest(
-    spark: SparkSession, folder: str, expected_header: list[str], *, sep: str = "|", max_name_length: int = 32
-) -> DataFrame:
-    """Name, folder, bytes, MD5 and header of each exported file, with header and name-length flags.
-
-    Files are read by Spark's binary-file source; each file's bytes are read
-    by the task that owns it.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    first_line = F.substring_index(F.decode(F.col("content"), "UTF-8"), "\n", 1)
-    header = F.split(F.regexp_replace(first_line, r"\r$", ""), _regex_quote(sep), -1)
-    exp = F.array(*[F.lit(c) for c in expected_header])
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.regexp_replace(F.col("path"), r"/[^/]*$", "").alias("folder"),
-        F.col("length").alias("bytes"),
-        F.md5("content").alias("md5"),
-        F.array_join(header, sep).alias("header"),
-        (header == exp).alias("header_ok"),
-        F.exists(header, lambda c: F.length(c) > max_name_length).alias("long_names"),
-    )
-
-
-def _regex_quote(sep: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
 def write_sample_files(sample: DataFrame, folder: str, *, rows_per_file: int = 500) -> None:
     """Split a review sample into files of at most ``rows_per_file`` rows."""
     sample.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).option("header", True).csv(folder)

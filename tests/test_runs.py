@@ -28,11 +28,10 @@ def test_incremental_load_restarts_without_duplicates(spark, sf001):
 def test_validation_run_writes_three_tables(spark, sf001):
     out = _fresh()
     runs.run_validation(spark, sf001, out)
-    valid = spark.read.parquet(os.path.join(out, "valid")).count()
-    invalid = spark.read.parquet(os.path.join(out, "invalid")).count()
-    failures = spark.read.parquet(os.path.join(out, "failures"))
+    valid, invalid, failures = (spark.read.parquet(out).where(F.col("outcome") == x) for x in ("valid", "invalid", "failure"))
     total = spark.read.parquet(f"{sf001}/visits.parquet").dropDuplicates(["visit_id", "source_file"]).count()
-    assert valid + invalid == total and failures.count() > 0
+    assert valid.count() + invalid.count() == total
+    assert failures.count() == valid.union(invalid).select(F.explode("errors")).count() > 0
 
 
 def test_quarantine_run_moves_listed_visits(spark, sf001):
@@ -45,17 +44,6 @@ def test_quarantine_run_moves_listed_visits(spark, sf001):
     assert kept.join(moved.select("visit_id"), "visit_id", "left_semi").count() == 0
 
 
-def test_translations_apply_only_to_unchanged_text(spark):
-    # Made-up Welsh answers and returned translations.
-    visits = spark.createDataFrame([("v1", "Athro"), ("v2", "Nyrs")], "visit_id string, work_main_job_title string")
-    tr = spark.createDataFrame(
-        [("v1", "work_main_job_title", "Athro", "Teacher"), ("v2", "work_main_job_title", "Meddyg", "Doctor")],
-        "visit_id string, column string, original string, translated string",
-    )
-    got = {r.visit_id: r.work_main_job_title for r in runs.apply_translations(visits, tr).collect()}
-    assert got == {"v1": "Teacher", "v2": "Nyrs"}
-
-
 def test_lab_and_register_runs_log_their_rows(spark, sf001):
     out = _fresh()
     runs.run_lab_result_ingest(spark, sf001, out, run_id="r")

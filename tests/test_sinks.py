@@ -1,7 +1,6 @@
 """Writers: tables, ledgers, exports, manifests and sample files, into fresh temporary folders."""
 
 import glob
-import hashlib
 import os
 import tempfile
 
@@ -46,18 +45,6 @@ def test_incremental_loads_compose_over_adjacent_ranges(spark, sf001):
     assert again.count() == 0
 
 
-def test_export_and_manifest(spark, sf001):
-    folder = os.path.join(tempfile.mkdtemp(prefix="panelkit-e-"), "export")
-    df = reports.export_coded(spark, sf001)
-    sinks.export_delimited(df, folder, single_file=True)
-    files = glob.glob(os.path.join(folder, "*.csv"))
-    assert len(files) == 1
-    m = sinks.export_manifest(spark, folder, df.columns).collect()
-    assert len(m) == 1 and m[0].header_ok and not m[0].long_names
-    with open(files[0], "rb") as fh:
-        assert m[0].md5 == hashlib.md5(fh.read()).hexdigest()
-
-
 def test_sample_files_hold_at_most_500_rows(spark, sf001):
     folder = os.path.join(tempfile.mkdtemp(prefix="panelkit-s-"), "sample")
     s = reports.review_sample(spark, sf001, per_stratum=200)

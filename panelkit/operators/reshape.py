@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -79,25 +79,37 @@ def unpivot_by_name(
     return df.select(*keep, F.explode(F.array(*structs)).alias("__u")).select(*keep, "__u.*")
 
 
+#: More different options than this are taken for free text rather than a multi-select.
+MOST_OPTIONS = 1000
+
+
+def options(column: str, sep: str = ";") -> Column:
+    """The options of a multi-select: its pieces, trimmed, without empty ones."""
+    return F.filter(F.transform(F.split(column, re.escape(sep), -1), lambda piece: F.trim(piece)), lambda piece: piece != "")
+
+
+def _indicator(option: Column, prefix: str) -> Column:
+    return F.lower(F.regexp_replace(F.concat(F.lit(f"{prefix}_"), option), "[^A-Za-z0-9]+", "_"))
+
+
 def array_to_indicators(
-    df: DataFrame, column: str, values: Sequence[str], *, true_false=("Yes", "No"), prefix: str | None = None
-) -> DataFrame:
-    """One indicator column per known array element; rows with empty or NULL arrays are kept.
+    df: DataFrame, column: str, prefix: str, *, sep: str = ";", true_false: tuple[str, str] = ("Yes", "No")
+) -> tuple[DataFrame, list[str]]:
+    """Add one column for each option that occurs in ``column``; returns the names of the new columns too.
 
-    Column names are the lower-snake-case value, optionally prefixed.  The
-    vocabulary is an argument so the set of output columns is fixed.
+    A first pass finds the options. Each names a column: the prefix and the option, with other characters than ASCII
+    letters and digits as ``_``. Options with the same name share a column. A NULL answer is NULL in all of them.
     """
-    def name(v: str) -> str:
-        base = re.sub(r"[^0-9a-z]+", "_", v.lower()).strip("_")
-        return f"{prefix}_{base}" if prefix else base
-
-    return df.withColumns(
-        {
-            name(v): F.when(F.coalesce(F.array_contains(F.col(column), F.lit(v)), F.lit(False)), F.lit(true_false[0]))
-            .otherwise(F.lit(true_false[1]))
-            for v in values
-        }
-    )
+    names = df.select(F.explode(options(column, sep)).alias("option")).distinct()
+    names = names.select(_indicator(F.col("option"), prefix).alias("name")).distinct().orderBy("name").limit(MOST_OPTIONS + 1)
+    found = [r.name for r in names.collect()]
+    if len(found) > MOST_OPTIONS:
+        raise ValueError(f"{column} has more than {MOST_OPTIONS} options")
+    own = F.transform(options(column, sep), lambda option: _indicator(option, prefix))
+    yes, no = map(F.lit, true_false)
+    out = df.withColumn("__own", own)
+    out = out.withColumns({n: F.when(F.array_contains("__own", n), yes).when(F.col(column).isNotNull(), no) for n in found})
+    return out.drop("__own"), found
 
 
 def json_to_array(column: str, element_type: str = "string"):

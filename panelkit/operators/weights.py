@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,3 +105,16 @@ def interpolate_months(previous, current, month: int):
     p = F.col(previous) if isinstance(previous, str) else previous
     c = F.col(current) if isinstance(current, str) else current
     return (F.lit(a) * p + F.lit(b) * c) / F.lit(12.0)
+
+
+def rake(cells: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]], cycles: int) -> np.ndarray:
+    """Factors that make the sums of ``cells`` agree with each margin in turn, ``cycles`` times over.
+
+    A margin is (group of each cell, wanted sum of each group). Groups that sum to 0 are left as they are.
+    """
+    factors = np.ones_like(cells)
+    for _ in range(cycles):
+        for group, wanted in margins:
+            sums = np.bincount(group, cells * factors, len(wanted))
+            factors *= np.where(sums > 0, wanted / np.where(sums > 0, sums, 1), 1)[group]
+    return factors

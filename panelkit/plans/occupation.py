@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from panelkit.functions import dates as D
 from panelkit.functions.text import squash_upper
 from panelkit.operators import classify
 from panelkit.operators.events import apply_rules
-from panelkit.operators.joins import null_safe_join
+from panelkit.operators.joins import null_safe_join, spread_nulls
+from panelkit.operators.terms import TermRule, judge_texts
 from panelkit.plans.tables import table, visits_once
+from panelkit.sources.storage import materialize
 
 # Prioritised job-text labels: (label, pattern, tier); tier 1 hides tier 2.
 PRIORITY_RULES = (
@@ -206,3 +210,42 @@ def reclassify_work_by_text(spark: SparkSession, root: str) -> DataFrame:
     ]
     out = apply_rules(v, rules)
     return out.select("visit_id", "participant_id", "age", "work_status", "work_status_reclassified", "work_location")
+
+
+#: Rules over job texts: see ``operators.terms.TermRule``.
+JOB_TERM_RULES = {
+    "home_working": TermRule([[["WFH"]], [["WORK"], ["FROM"], ["HOME"]]], ["HOMELESS"]),
+    "retired": TermRule([[["RETIRED"]]], ["SEMI", "PARTIALLY"]),
+    "childcare": TermRule([[["CHILDMINDER", "NURSERY", "PLAYGROUP", "CRECHE"]]], ["TEACH", "MANAGE", "ASSISTANT"]),
+    "health_support": TermRule(
+        [[["ASSISTANT", "RECEPTION", "ADMIN", "TRAINEE"], ["HEALTH", "HOSPITAL", "CLINIC", "DENTAL"]]],
+        ["COUNCIL", "DISCHARGE", "BUSINESS"],
+    ),
+}
+
+
+def match_terms(jobs: DataFrame, rules: Mapping[str, TermRule]) -> DataFrame:
+    """Each of ``jobs(work_main_job_title, work_main_job_role)`` with each rule, and which part of it applies.
+
+    A requirement must be met by the title or the role alone; a forbidden term counts in either.
+    """
+    columns = ["work_main_job_title", "work_main_job_role"]
+    texts = jobs.select(F.explode(F.array(*(F.upper(c) for c in columns))).alias("text"))
+    found = materialize(judge_texts(texts.where(F.col("text").isNotNull()).distinct(), rules))
+    for c, other in zip(columns, columns[::-1], strict=True):
+        own = found.select(F.col("text").alias(f"{c}_text"), F.struct("required", "forbidden").alias(f"{c}_found"))
+        jobs = jobs.join(own, spread_nulls(F.upper(c), F.col(other)) == F.col(f"{c}_text"), "left")
+    rows = jobs.select(*columns, *(f"{c}_found" for c in columns), F.explode(F.array(*map(F.lit, rules))).alias("rule"))
+
+    def applies(part: str) -> F.Column:
+        title, role = (F.coalesce(F.array_contains(F.col(f"{c}_found.{part}"), F.col("rule")), F.lit(False)) for c in columns)
+        return (title | role).alias(part)
+
+    judged = rows.select(*columns, "rule", applies("required"), applies("forbidden"))
+    return judged.withColumn("matched", F.col("required") & ~F.col("forbidden"))
+
+
+def match_include_exclude(spark: SparkSession, root: str) -> DataFrame:
+    """Which distinct job texts meet the rules of required and forbidden terms."""
+    jobs = table(spark, root, "visits").select("work_main_job_title", "work_main_job_role").distinct()
+    return match_terms(jobs, JOB_TERM_RULES)

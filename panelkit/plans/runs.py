@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import joins, rules
 from panelkit.operators import validate as V
-from panelkit.plans import demographics, ingest, occupation, validation
+from panelkit.plans import cleaning, demographics, ingest, occupation, validation
 from panelkit.plans.tables import table
 from panelkit.sources import labfiles, sinks
 from panelkit.sources.storage import materialize
@@ -65,6 +65,11 @@ def run_column_checks(spark: SparkSession, root: str, rules_path: str, out: str)
     sinks.write_table(validation.column_checks(spark, root, spark.read.parquet(rules_path)), out)
 
 
+def run_symptom_indicators(spark: SparkSession, root: str, out: str) -> None:
+    """Write the wide table of symptom indicators, whose columns are found from the data."""
+    sinks.write_table(cleaning.symptom_indicators(spark, root)[0], out)
+
+
 def run_lab_file_audit(spark: SparkSession, root: str, ledger: str, *, run_id: str | None = None) -> DataFrame:
     """Audit lab files and record each rejected file with its reason in the ledger."""
     audit = ingest.audit_lab_files(spark, root)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from panelkit import panel as pk
 from panelkit.operators import classify, reshape
 from panelkit.panel import Panel
-from panelkit.plans.tables import visits_once
+from panelkit.plans import demographics
+from panelkit.plans.tables import households_with_area, table, visits_once
 from panelkit.sources.storage import materialize
 
 SLOT_STEMS = {"vaccine_type_": "vaccine_type", "vaccine_type_other_": "vaccine_type_other", "vaccine_date_": "vaccine_date"}
@@ -261,3 +262,68 @@ def code_vaccine_text(spark: SparkSession, root: str) -> DataFrame:
         "visit_id", F.col("slot").cast("int").alias("slot"), "vaccine_type_other", "vaccine_date",
         F.col("vaccine_type").alias("vaccine_type_coded"),
     )
+
+
+def dose_dates(visits: DataFrame) -> DataFrame:
+    """The earliest date reported for each of a participant's dose groups."""
+    dated = dose_groups(vaccine_reports(visits)).groupBy("participant_id", "dose_group")
+    return dated.agg(F.min(F.to_date("vaccine_date")).alias("dose_date"))
+
+
+def dose_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days between a participant's consecutive dose groups, and since the first.
+
+    Reports that arrive again change no earliest date, so copies need not be collapsed. A participant has at most one
+    dose group per ``DOSE_GROUP_DAYS``, which bounds the window.
+    """
+    order = Window.partitionBy("participant_id").orderBy("dose_group")
+    return dose_dates(table(spark, root, "visits")).select(
+        "participant_id",
+        F.col("dose_group").cast("int").alias("dose_group"),
+        "dose_date",
+        F.datediff("dose_date", F.lag("dose_date").over(order)).alias("gap_days"),
+        F.datediff("dose_date", F.first("dose_date").over(order)).alias("days_since_first"),
+    )
+
+
+COVERED_DOSES = (1, 2, 3)
+
+
+def vaccination_coverage(
+    spark: SparkSession, root: str, *, first_month: str = "2020-12-01", last_month: str = "2023-03-01"
+) -> DataFrame:
+    """Share of the participants of each month, country and age band that have had one, two and three doses.
+
+    Each participant becomes a row for each month of taking part. These are summed before anything is shuffled.
+    """
+    dates = dose_dates(table(spark, root, "visits")).groupBy("participant_id")
+    dates = dates.agg(*(F.max(F.when(F.col("dose_group") == k, F.col("dose_date"))).alias(f"dose_{k}") for k in COVERED_DOSES))
+    homes = households_with_area(spark, root, keep_unmatched=True)
+    homes = homes.select("household_id", F.col("area_country_name").alias("country_name"), F.col("previous_design_weight").alias("weight"))
+    bands = demographics.named_age_bands(spark, root).select("participant_id", "age_band")
+    people = table(spark, root, "participants").join(homes, "household_id", "left").join(bands, "participant_id")
+    months = F.expr(f"sequence(DATE'{first_month}', DATE'{last_month}', INTERVAL 1 MONTH)")
+    people = people.join(dates, "participant_id", "left").withColumn("month_end", F.explode(F.transform(months, F.last_day)))
+    left = F.to_date("withdrawal_datetime")
+    people = people.where((F.to_date("enrolment_datetime") <= F.col("month_end")) & (left.isNull() | (left > F.col("month_end"))))
+    had = {k: F.coalesce(F.col(f"dose_{k}") <= F.col("month_end"), F.lit(False)) for k in COVERED_DOSES}
+    sums = people.groupBy("month_end", "country_name", "age_band").agg(
+        F.count("*").alias("participants"),
+        F.sum("weight").alias("weight"),
+        *(F.count_if(h).alias(f"n_{k}") for k, h in had.items()),
+        *(F.sum(F.when(h & F.col("weight").isNotNull(), F.col("weight")).otherwise(0.0)).alias(f"weight_{k}") for k, h in had.items()),
+    )
+    doses = F.array(
+        *(F.struct(F.lit(k).alias("dose"), F.col(f"n_{k}").alias("vaccinated"), F.col(f"weight_{k}").alias("own")) for k in COVERED_DOSES)
+    )
+    rows = sums.select("month_end", "country_name", "age_band", "participants", "weight", F.inline(doses))
+    return rows.select(
+        "month_end",
+        "country_name",
+        "age_band",
+        "dose",
+        "participants",
+        "vaccinated",
+        (F.col("vaccinated") / F.col("participants")).alias("coverage"),
+        F.try_divide("own", "weight").alias("weighted_coverage"),
+    )

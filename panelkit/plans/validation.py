@@ -12,7 +12,7 @@ from panelkit.functions import dates as D
 from panelkit.operators import rules as R
 from panelkit.operators import validate as V
 from panelkit.operators.joins import spread_nulls
-from panelkit.plans.labs import earliest_delivery
+from panelkit.plans.labs import TARGET_COLUMNS, earliest_delivery
 from panelkit.plans.tables import table
 
 SWAB_BARCODE_FORMAT = r"^SW[B-E][0-9]{8}$"
@@ -206,7 +206,7 @@ SELECTED_ERRORS = ("result missing", "test date missing")
 def judge_swab_results(results: DataFrame) -> DataFrame:
     """Distinct swab results with what is wrong with them, and whether any or all of the selected errors apply."""
     result = F.lower(F.trim("result"))
-    targets = [F.coalesce(F.col(c), F.lit(0.0)) for c in ("ct_orf1ab", "ct_n_gene", "ct_s_gene")]
+    targets = [F.coalesce(F.col(c), F.lit(0.0)) for c in TARGET_COLUMNS]
     found = reduce(lambda a, b: a | b, [(t > 0) & ~F.isnan(t) for t in targets])
     rules = [
         ("result missing", ~F.coalesce(result.isin("negative", "positive", "void"), F.lit(False))),

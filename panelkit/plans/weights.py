@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.dates import age_exact
+from panelkit.functions.recode import named_buckets
 from panelkit.operators import impute, reshape
 from panelkit.operators import weights as W
+from panelkit.operators.weights import rake
+from panelkit.plans.ingest import normalise_sex
 from panelkit.plans.tables import households_with_area, survey_area_population, table
 from panelkit.sources.storage import materialize
 
@@ -156,3 +160,44 @@ def with_weight_checks(w: DataFrame) -> DataFrame:
         )
         checks = found if checks is None else checks.join(found, "__area")
     return w.join(checks, w["survey_area_code"] == F.col("__area"), "left").drop("__area")
+
+
+CALIBRATION_AGES = {0: "0-24", 25: "25-34", 35: "35-49", 50: "50-69", 70: "70+"}
+CALIBRATION_CYCLES = 20
+
+
+def calibrate_weights(spark: SparkSession, root: str, *, at: str = "2022-01-01", cycles: int = CALIBRATION_CYCLES) -> DataFrame:
+    """Participants' weights, scaled in turns to the population of survey areas and of regions by sex and age.
+
+    All participants of one survey area, region, sex and age band are scaled alike. So the turns need only the summed
+    weight of each such cell, of which there are no more than the areas allow; participants then take their cell's factor.
+    """
+    homes = households_with_area(spark, root).where(F.col("previous_design_weight") > 0).select(
+        "household_id",
+        F.col("previous_design_weight").alias("weight"),
+        F.col("area_survey_area_code").alias("survey_area_code"),
+        F.col("area_region_code").alias("region_code"),
+    )
+    age = age_exact("date_of_birth", F.lit(at).cast("date"))
+    people = table(spark, root, "participants").join(homes, "household_id").where(age.between(0, 105))
+    people = people.select(
+        "participant_id", "survey_area_code", "region_code", normalise_sex("sex").alias("sex"),
+        named_buckets(age, CALIBRATION_AGES).alias("age_band"), "weight",
+    ).where(F.col("sex").isNotNull())
+
+    population = unpivot_population(spark, root).join(table(spark, root, "areas").select("lsoa_code", "survey_area_code", "region_code"), "lsoa_code")
+    sex = F.when(F.col("sex") == "M", "Male").otherwise("Female").alias("sex")
+    band = named_buckets("age_lower", CALIBRATION_AGES).alias("age_band")
+    population = population.select("survey_area_code", "region_code", sex, band, F.coalesce("population", F.lit(0)).alias("n"))
+    cell = ["survey_area_code", "region_code", "sex", "age_band"]
+    cells = people.groupBy(*cell).agg(F.sum("weight").alias("weight")).toPandas()
+    margins = []
+    for keys in (cell[:1], cell[1:]):
+        wanted = population.groupBy(*keys).agg(F.sum("n").alias("n")).toPandas().set_index(keys)["n"]
+        groups = cells.groupby(keys)
+        margins.append((groups.ngroup().to_numpy(), wanted.reindex(groups.size().index).to_numpy(float)))
+    cells["factor"] = rake(cells.pop("weight").to_numpy(float), margins, cycles)
+    schema = "survey_area_code string, region_code string, sex string, age_band string, factor double"
+    factors = spark.createDataFrame(list(cells.itertuples(index=False, name=None)), schema)
+    scaled = people.join(F.broadcast(factors), cell)
+    return scaled.select("participant_id", *cell, (F.col("weight") * F.col("factor")).alias("calibrated_weight"))

@@ -32,9 +32,10 @@ def test_collapse_multivalue_and_indicators(spark):
     df = spark.createDataFrame([("A;B",), ("C;D",), ("A",)], "v string")
     got = [r[0] for r in df.select(reshape.collapse_multivalue("v", ["A"], "listed", "other")).collect()]
     assert got == ["listed", "other", "A"]
-    arr = spark.createDataFrame([(["Sore throat"],), ([],), (None,)], "a array<string>")
-    out = reshape.array_to_indicators(arr, "a", ["Sore throat"], prefix="sym")
-    assert [r.sym_sore_throat for r in out.collect()] == ["Yes", "No", "No"]
+    picked = spark.createDataFrame([("Sore throat; ;-COUGH",), (" sore-throat",), ("",), (None,)], "a string")
+    out, names = reshape.array_to_indicators(picked, "a", "sym")
+    assert names == ["sym_cough", "sym_sore_throat"]
+    assert [(r.sym_cough, r.sym_sore_throat) for r in out.collect()] == [("Yes", "Yes"), ("No", "Yes"), ("No", "No"), (None, None)]
 
 
 def test_latest_detail_first_wins_ties(spark):

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import panel as pk
@@ -122,9 +122,66 @@ def merge_previous_imputations(df: DataFrame, memo: DataFrame, id_column: str, c
     ).drop("__memo", "__memo_m")
 
 
+def _agree(columns: Sequence[str], prefix: str) -> Column:
+    """Equal values in all columns, NULL equal to NULL."""
+    return reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in columns])
+
+
+def nearest_levels(
+    profiles: DataFrame, donors: DataFrame, weights: Mapping[str, float], maximum_distance: float | None = None
+) -> tuple[DataFrame, list[tuple[str, ...]]]:
+    """How each profile agrees with its nearest donors: ``profiles`` with a ``level``, and the agreeing columns of each level.
+
+    The distance of two profiles is the total weight, positive, of the columns in which they differ. A profile that is as
+    near to donors agreeing in one way as in another has a row for each. Both inputs hold distinct profiles.
+    """
+    columns = list(weights)
+    levels = [keep for r in range(len(columns) + 1) for keep in combinations(columns, r)]
+    distances = [sum(weights[c] for c in columns if c not in keep) for keep in levels]
+    found = profiles
+    for i, keep in enumerate(levels):
+        if keep:
+            own = donors.select(*(F.col(c).alias(f"__{i}_{c}") for c in keep)).distinct().withColumn(f"__{i}", F.lit(True))
+            found = found.join(own, _agree(keep, f"__{i}_"), "left")
+        else:
+            found = found.withColumn(f"__{i}", F.lit(True))
+    within = [F.lit(maximum_distance is None or d <= maximum_distance) for d in distances]
+    at = F.array(*(F.when(F.col(f"__{i}") & near, F.struct(F.lit(d).alias("far"), F.lit(i).alias("level"))) for i, (d, near) in enumerate(zip(distances, within, strict=True))))
+    found = found.select(*profiles.columns, F.array_compact(at).alias("at"))
+    nearest = F.filter("at", lambda x: x["far"] == F.array_min("at")["far"])
+    return found.select(*profiles.columns, F.explode(F.transform(nearest, lambda x: x["level"])).alias("level")), levels
+
+
+def donor_quotas(profiles: DataFrame, levels: Sequence[tuple[str, ...]], donors: DataFrame, covariates: Sequence[str]) -> DataFrame:
+    """What each recipient profile takes from its nearest donors.
+
+    ``profiles`` has the covariates, ``recipients`` (how many) and ``level``, as ``nearest_levels`` gives it; ``donors`` the
+    covariates, ``value`` and ``donors``. Of n recipients, a donor profile's value with d of the p donors in the pool gets
+    n * d / p. Returns a row for each of these pairs: ``certain``, the whole part; ``rest``, what remains of it in
+    ``1 / pool``; and ``left``, the recipients that the whole parts of all pairs leave over.
+    """
+    pairs = []
+    for i, keep in enumerate(levels):
+        own = profiles.where(F.col("level") == i).drop("level")
+        if keep:
+            renamed = donors.withColumnsRenamed({c: f"__d_{c}" for c in covariates})
+            pairs.append(own.join(renamed, _agree(keep, "__d_")))
+        else:
+            every = donors.select(F.collect_list(F.struct(*(F.col(c).alias(f"__d_{c}") for c in covariates), "value", "donors"))).scalar()
+            pairs.append(own.select("*", F.inline(every)))
+    pool = reduce(DataFrame.unionByName, pairs)
+    profile = Window.partitionBy(*covariates)
+    pool = pool.withColumn("pool", F.sum("donors").over(profile))
+    quota = F.col("recipients") * F.col("donors")
+    pool = pool.withColumns({"certain": F.call_function("div", quota, F.col("pool")), "rest": quota % F.col("pool")})
+    donor = F.struct(*(f"__d_{c}" for c in covariates)).alias("donor")
+    left = (F.col("recipients") - F.sum("certain").over(profile)).alias("left")
+    return pool.select(*covariates, "recipients", donor, "value", "donors", "pool", "certain", "rest", left)
+
+
 def impute_nearest_donor(
     df: DataFrame,
-    column: str,
+    columns: str | Sequence[str],
     covariates: Sequence[str],
     *,
     key: str,
@@ -132,103 +189,36 @@ def impute_nearest_donor(
     weights: Mapping[str, float] | None = None,
     maximum_distance: float | None = None,
 ) -> DataFrame:
-    """Hot-deck imputation from the nearest donor pool, with donors allocated by quota.
-
-    Distance between a recipient and a donor is the total weight of the
-    covariates on which they differ (NULL equals NULL).  The pool of a
-    recipient profile is every donor at the minimum distance.  Within a
-    profile of n recipients, each donor value v with pool share s gets
-    ``floor(n * s)`` slots; the remaining slots go to values drawn with
-    probability proportional to their share; recipients are assigned to
-    slots in a random order.
-
-    Work is on distinct profiles.  Relaxation levels (subsets of covariates
-    that must agree) are tried in order of increasing distance, up to
-    ``maximum_distance`` if given, each an equi-join of the still-unmatched
-    recipient profiles with donor totals; profiles that share no covariate
-    with any donor take the totals of all donors.  Weights must be positive.
-    Intermediate profile tables are checkpointed, so the plan stays small
-    however many relaxation levels run.  Returns the frame with ``column``
-    filled.
+    """Fill missing ``columns`` from the nearest donors, allocated by quota: see ``donor_quotas``.
+
+    Recipients that the whole parts leave over go to different pairs with a rest, drawn in proportion to it; recipients
+    are assigned to values in a random order. Rows that miss the first column are recipients, all others donors. Several
+    columns are drawn apart from each other, but from the same donors, which are looked for once.
     """
-    w = {c: float((weights or {}).get(c, 1.0)) for c in covariates}
-    prof = F.struct(*[F.col(c) for c in covariates])
+    columns = [columns] if isinstance(columns, str) else list(columns)
     df = materialize(df)
-    donors = materialize(
-        df.where(F.col(column).isNotNull()).groupBy(*covariates, column).agg(F.count(F.lit(1)).alias("__dn"))
-    )
-    recips = materialize(df.where(F.col(column).isNull()).select(*covariates).distinct())
-
-    levels = []
-    for r in range(len(covariates), -1, -1):
-        for keep in combinations(covariates, r):
-            dist = sum(w[c] for c in covariates if c not in keep)
-            levels.append((dist, keep))
-    levels.sort(key=lambda x: x[0])
-    if maximum_distance is not None:
-        levels = [lv for lv in levels if lv[0] <= maximum_distance]
-
-    pools = []
-    remaining = recips
-    for dist_level in sorted(set(d for d, _ in levels)):
-        matched_here = []
-        for _, keep in [lv for lv in levels if lv[0] == dist_level]:
-            # Donors that agree on more than ``keep`` would have matched at a smaller distance,
-            # so their totals per agreeing covariates and value are all that is needed.
-            counts = donors.groupBy(*keep, F.col(column).alias("__v")).agg(F.sum("__dn").alias("__dn"))
-            if keep:
-                counts = counts.withColumnsRenamed({c: f"__d_{c}" for c in keep})
-                on = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"__d_{c}")) for c in keep])
-                j = remaining.join(counts, on)
-            else:
-                totals = counts.select(F.collect_list(F.struct("__v", "__dn"))).scalar()
-                j = remaining.select("*", F.inline(totals))
-            matched_here.append(j.select(*covariates, "__v", "__dn"))
-        level_pool = matched_here[0]
-        for m in matched_here[1:]:
-            level_pool = level_pool.unionByName(m)
-        level_pool = materialize(level_pool.groupBy(*covariates, "__v").agg(F.sum("__dn").alias("__dn")))
-        pools.append(level_pool)
-        found = level_pool.select(*covariates).distinct()
-        remaining = materialize(
-            remaining.join(found, [remaining[c].eqNullSafe(found[c]) for c in covariates], "left_anti")
-        )
-    if not pools:
-        return df
-    pool = pools[0]
-    for p_ in pools[1:]:
-        pool = pool.unionByName(p_)
-    pool = materialize(pool)
-
-    # Quotas per (profile, value): floor share plus weighted draws for the rest.
-    n_recip = df.where(F.col(column).isNull()).groupBy(*covariates).agg(F.count(F.lit(1)).alias("__n"))
-    pool = pool.join(n_recip, [pool[c].eqNullSafe(n_recip[c]) for c in covariates]).select(
-        *[pool[c] for c in covariates], "__v", "__dn", "__n"
-    )
-    wp = Window.partitionBy(*covariates)
-    pool = pool.withColumn("__share", F.col("__dn") / F.sum("__dn").over(wp))
-    pool = pool.withColumn("__base", F.floor(F.col("__n") * F.col("__share")).cast("long"))
-    pool = pool.withColumn("__rest", F.col("__n") - F.sum("__base").over(wp))
-    u = hash_uniform(seed, f"donor:{column}", prof.cast("string"), F.col("__v").cast("string"))
-    pool = pool.withColumn("__es", -F.log(u) / F.col("__share"))
-    pool = pool.withColumn("__rk", F.row_number().over(wp.orderBy("__es", "__v")))
-    pool = pool.withColumn("__slots", F.col("__base") + F.when(F.col("__rk") <= F.col("__rest"), 1).otherwise(0))
-    pool = pool.withColumn(
-        "__hi", F.sum("__slots").over(wp.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    ranges = pool.groupBy(*covariates).agg(
-        F.array_sort(F.collect_list(F.struct("__hi", "__v"))).alias("__ranges")
-    )
-    ru = hash_uniform(seed, f"slot:{column}", key)
-    recipients = df.where(F.col(column).isNull()).withColumns(
-        {"__ukey": F.floor(ru * F.lit(4294967296.0)).cast("long"), "__pkey": F.col(key).cast("string")}
-    )
-    # Random order of recipients within a profile; the panel scan splits very large profiles.
-    recipients = pk.scan(recipients, Panel(list(covariates), ("__ukey", "__pkey")), [pk.row_number("__slot")])
-    recipients = recipients.drop("__ukey", "__pkey")
-    recipients = recipients.join(
-        ranges, [recipients[c].eqNullSafe(ranges[c]) for c in covariates], "left"
-    ).select(recipients["*"], "__ranges")
-    pick = F.try_element_at(F.filter("__ranges", lambda r: r["__hi"] >= F.col("__slot")), F.lit(1))["__v"]
-    recipients = recipients.withColumn(column, pick).drop("__slot", "__ranges")
-    return df.where(F.col(column).isNotNull()).unionByName(recipients)
+    missing = F.col(columns[0]).isNull()
+    donors, recipients = df.where(~missing), df.where(missing)
+    profiles = recipients.groupBy(*covariates).agg(F.count("*").alias("recipients"))
+    distances = {c: float((weights or {}).get(c, 1.0)) for c in covariates}
+    profiles, levels = nearest_levels(profiles, donors.select(*covariates).distinct(), distances, maximum_distance)
+    profiles = materialize(profiles)
+    profile = Window.partitionBy(*covariates)
+    for i, column in enumerate(columns):
+        values = donors.groupBy(*covariates, F.col(column).alias("value")).agg(F.count("*").alias("donors"))
+        pool = donor_quotas(profiles, levels, values, covariates)
+        u = hash_uniform(seed + i, "donor", F.struct(*covariates).cast("string"), F.struct("donor", "value").cast("string"))
+        drawn = F.row_number().over(profile.orderBy(F.when(F.col("rest") > 0, -F.log(u) / F.col("rest")).asc_nulls_last(), "donor", "value"))
+        slots = pool.withColumn("slots", F.col("certain") + (drawn <= F.col("left")).cast("int"))
+        slots = slots.groupBy(*covariates, "value").agg(F.sum("slots").alias("slots"))
+        slots = slots.withColumn("__hi", F.sum("slots").over(profile.orderBy("value")))
+        ranges = slots.groupBy(*covariates).agg(F.array_sort(F.collect_list(F.struct("__hi", "value"))).alias("__ranges"))
+        ranges = ranges.withColumnsRenamed({c: f"__r_{c}" for c in covariates})
+        order = F.floor(hash_uniform(seed + i, "slot", key) * F.lit(4294967296.0)).cast("long")
+        recipients = recipients.withColumns({"__ukey": order, "__pkey": F.col(key).cast("string")})
+        # Random order of recipients within a profile; the panel scan splits very large profiles.
+        recipients = pk.scan(recipients, Panel(list(covariates), ("__ukey", "__pkey")), [pk.row_number("__slot")])
+        recipients = recipients.join(ranges, _agree(covariates, "__r_"), "left")
+        pick = F.try_element_at(F.filter("__ranges", lambda r: r["__hi"] >= F.col("__slot")), F.lit(1))["value"]
+        recipients = recipients.withColumn(column, pick).select(*df.columns)
+    return donors.unionByName(recipients)

@@ -13,6 +13,7 @@ from panelkit.operators import fill, impute, joins, reshape
 from panelkit.plans.cleaning import SYMPTOM_COLUMNS, SYMPTOM_OPTIONS, form_status
 from panelkit.plans.ingest import normalise_sex
 from panelkit.plans.tables import households_with_area, table, visit_panel, visits_once
+from panelkit.sources.storage import materialize
 
 # Coarser work-status codings used by older questionnaire versions.
 WORK_STATUS_V0 = {
@@ -232,31 +233,45 @@ def impute_nearest_donor(spark: SparkSession, root: str, *, seed: int = 42) -> D
     return out.select("participant_id", "ethnicity", "ethnicity_is_imputed", "ethnicity_imputation_method")
 
 
+#: Work statuses that count as one when people are compared with donors.
+EMPLOYED = ("Employed", "Self-employed", "Furloughed (temporarily not working)")
+BIRTH_DONOR_COVARIATES = ("region_code", "household_size", "work_group")
+
+
+def with_donor_profile(p: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """Participants with what they are compared in to find donors: region, household size and latest known work status."""
+    homes = households_with_area(spark, root).select("household_id", F.col("area_region_code").alias("region_code"))
+    n = p.groupBy("household_id").agg(F.count("*").alias("n"))
+    size = F.when(F.col("n") >= 5, "5+").otherwise(F.col("n").cast("string")).alias("household_size")
+    homes = n.join(homes, "household_id", "left").select("household_id", "region_code", size)
+    known = table(spark, root, "visits").where(F.col("work_status").isNotNull()).groupBy("participant_id")
+    latest = known.agg(F.max(F.struct("visit_datetime", "visit_id", "work_status"))["work_status"].alias("latest"))
+    group = F.when(F.col("latest").isin(*EMPLOYED), "Employed").otherwise(F.coalesce("latest", F.lit("Unknown")))
+    return p.join(homes, "household_id").join(latest, "participant_id", "left").withColumn("work_group", group).drop("latest")
+
+
+def _known_birth(part) -> F.Column:
+    """The year or month of birth; NULL if the date is missing, the placeholder or after enrolment."""
+    born = F.col("date_of_birth")
+    known = (F.to_date(born) != F.lit(PLACEHOLDER_BIRTH_DATE).cast("date")) & ~F.coalesce(born > F.col("enrolment_datetime"), F.lit(False))
+    return F.when(known, part(born))
+
+
 def impute_birth_date_frame(p: DataFrame, *, seed: int) -> DataFrame:
-    """Impute missing or invalid birth dates: year and month from donors, then a random valid day.
+    """Impute missing or invalid birth dates: year and month from the nearest donors, then a random day.
 
-    A birth date is invalid when missing, the placeholder, or after
-    enrolment.  Donors are grouped by survey area and sex.
+    A month that begins after the participant's enrolment is taken from the last year in which it does not, and a
+    date in the month of enrolment is not after it.
     """
-    bad = (
-        F.col("date_of_birth").isNull()
-        | (F.to_date("date_of_birth") == F.lit(PLACEHOLDER_BIRTH_DATE).cast("date"))
-        | (F.col("date_of_birth") > F.col("enrolment_datetime"))
-    )
-    d = p.withColumn("__bad", bad).withColumns(
-        {
-            "__year": F.when(~F.col("__bad"), F.year("date_of_birth")),
-            "__month": F.when(~F.col("__bad"), F.month("date_of_birth")),
-        }
-    )
-    cov = list(ETHNICITY_DONOR_COVARIATES)
-    d = impute.impute_nearest_donor(d, "__year", cov, key="participant_id", seed=seed)
-    d = impute.impute_nearest_donor(d, "__month", cov, key="participant_id", seed=seed + 1)
-    first = F.make_date(F.col("__year"), F.col("__month"), F.lit(1))
-    days = F.dayofmonth(F.last_day(first))
+    d = p.withColumns({"__year": _known_birth(F.year), "__month": _known_birth(F.month)})
+    d = d.withColumn("__bad", F.col("__year").isNull())
+    d = impute.impute_nearest_donor(d, ["__year", "__month"], BIRTH_DONOR_COVARIATES, key="participant_id", seed=seed)
+    enrolled = F.to_date("enrolment_datetime")
+    last = F.year(enrolled) - (F.col("__month") > F.month(enrolled)).cast("int")
+    first = F.make_date(F.least("__year", last), F.col("__month"), F.lit(1))
+    days = F.datediff(F.least(F.last_day(first), enrolled), first) + 1
     u = hash_uniform(seed, "birth_day", "participant_id")
-    day = (F.floor(u * days) + 1).cast("int")
-    imputed = F.make_date(F.col("__year"), F.col("__month"), day).cast("timestamp_ntz")
+    imputed = F.date_add(first, F.floor(u * days).cast("int")).cast("timestamp_ntz")
     return d.withColumns(
         {
             "date_of_birth": F.when(F.col("__bad"), imputed).otherwise(F.col("date_of_birth")),
@@ -267,9 +282,30 @@ def impute_birth_date_frame(p: DataFrame, *, seed: int) -> DataFrame:
 
 def impute_birth_date(spark: SparkSession, root: str, *, seed: int = 42) -> DataFrame:
     """Birth dates with invalid or missing ones imputed, and a flag."""
-    p = _register_with_geography(spark, root)
-    out = impute_birth_date_frame(p, seed=seed)
-    return out.select("participant_id", "date_of_birth", "date_of_birth_is_imputed")
+    p = with_donor_profile(table(spark, root, "participants"), spark, root)
+    return impute_birth_date_frame(p, seed=seed).select("participant_id", "date_of_birth", "date_of_birth_is_imputed")
+
+
+def donor_quotas(spark: SparkSession, root: str) -> DataFrame:
+    """How many recipients of each profile take each birth month and year from donors, and within which bounds."""
+    covariates = list(BIRTH_DONOR_COVARIATES)
+    p = with_donor_profile(table(spark, root, "participants"), spark, root)
+    p = materialize(p.select(*covariates, _known_birth(F.year).alias("year"), _known_birth(F.month).alias("month")))
+    donors = p.where(F.col("year").isNotNull())
+    profiles = p.where(F.col("year").isNull()).groupBy(*covariates).agg(F.count("*").alias("recipients"))
+    profiles, levels = impute.nearest_levels(profiles, donors.select(*covariates).distinct(), dict.fromkeys(covariates, 1.0))
+    profiles, parts = materialize(profiles), []
+    for part in ("month", "year"):
+        values = donors.groupBy(*covariates, F.col(part).alias("value")).agg(F.count("*").alias("donors"))
+        pairs = impute.donor_quotas(profiles, levels, values, covariates)
+        quotas = pairs.groupBy(*covariates, F.lit(part).alias("part"), "value").agg(
+            F.first("recipients").alias("recipients"),
+            (F.sum(F.col("recipients") * F.col("donors")) / F.first("pool")).alias("expected"),
+            F.sum("certain").alias("certain"),
+            (F.sum("certain") + F.least(F.count_if(F.col("rest") > 0), F.first("left"))).alias("at_most"),
+        )
+        parts.append(quotas)
+    return parts[0].union(parts[1])
 
 
 DEMOGRAPHIC_AGE_BOUNDS = (2, 12, 17, 25, 35, 50, 70)
@@ -279,8 +315,7 @@ def complete_demographics(spark: SparkSession, root: str, *, seed: int = 42, as_
     """Every participant with geography, ethnicity, sex, birth date and age band, imputing what is missing.
 
     Ethnicity: household mode, then nearest donors by area and sex.  Sex: the
-    area's observed share.  Birth date: donors for year and month, then a
-    random day.  Each imputed column records whether and how it was imputed.
+    area's observed share.  Birth date: donors for year and month by region, household size and work, then a random day.  Each imputed column records whether and how it was imputed.
     """
     p = _register_with_geography(spark, root)
     p = impute.impute_with_flags(p, "ethnicity", lambda df: impute.impute_mode(df, "ethnicity", ["household_id"]), "household_mode")
@@ -292,7 +327,7 @@ def complete_demographics(spark: SparkSession, root: str, *, seed: int = 42, as_
         lambda df: impute.impute_nearest_donor(df, "ethnicity", ETHNICITY_DONOR_COVARIATES, key="participant_id", seed=seed),
         "nearest_donor",
     )
-    p = impute_birth_date_frame(p, seed=seed)
+    p = impute_birth_date_frame(with_donor_profile(p, spark, root), seed=seed)
     age = D.age_exact("date_of_birth", F.lit(as_of).cast("date"))
     p = p.withColumns({"age": age, "age_band": named_buckets(age, age_band_labels(DEMOGRAPHIC_AGE_BOUNDS))})
     return p.select(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import joins, rules
 from panelkit.operators import validate as V
-from panelkit.plans import cleaning, demographics, ingest, occupation, validation
+from panelkit.plans import cleaning, demographics, ingest, occupation, reports, timeline, validation
 from panelkit.plans.tables import table
-from panelkit.sources import labfiles, sinks
+from panelkit.sources import labfiles, sinks, submissions
 from panelkit.sources.storage import materialize
 
 
@@ -157,3 +157,27 @@ def run_register_ingest(spark: SparkSession, root: str, out: str, *, run_id: str
         F.lit(False).alias("reprocess"),
     )
     sinks.append_ledger(log, os.path.join(out, "ledger"))
+
+
+def run_submissions(spark: SparkSession, root: str, out: str) -> None:
+    """Write the flattened submissions, and those whose payload does not parse."""
+    rows, unparsed = submissions.flatten(table(spark, root, "submissions"), submissions.ANSWER_COLUMNS)
+    sinks.write_table(rows, os.path.join(out, "submissions"))
+    sinks.write_table(unparsed, os.path.join(out, "quarantined_submissions"))
+
+
+def run_drifting_lab_files(spark: SparkSession, root: str, out: str) -> None:
+    """Write the rows of lab files with drifting headers, and each rejected file with its reason."""
+    rows, rejected = labfiles.read_drifting(table(spark, root, "lab_file_lines"))
+    sinks.write_table(rows, os.path.join(out, "lab_rows"))
+    sinks.write_table(rejected, os.path.join(out, "rejected_files"))
+
+
+def run_visit_timeline(spark: SparkSession, root: str, out: str) -> None:
+    """Write each visit's place on its participant's timeline."""
+    sinks.write_table(timeline.visit_timeline(spark, root), out)
+
+
+def run_review_sample(spark: SparkSession, root: str, out: str, *, rows_per_file: int = 500) -> None:
+    """Write the visits to review as files that a person can work through."""
+    sinks.write_sample_files(reports.review_sample(spark, root), out, rows_per_file=rows_per_file)

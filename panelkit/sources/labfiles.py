@@ -41,8 +41,9 @@ LAB_FIELDS = {
 }
 DATE_TESTED_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A comma is a separator when an even number of quotes follows it.
-_SEP_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted spans are taken whole, and a quote that is never closed is an ordinary character.
+# Possessive repetition keeps no way back, so long lines take neither much time nor a deep stack.
+_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def field_count(line) -> Column:
@@ -53,7 +54,8 @@ def field_count(line) -> Column:
 
 def split_fields(line) -> Column:
     """Fields split on commas outside quotes, quotes removed, empty fields NULL."""
-    parts = F.split(F.col(line) if isinstance(line, str) else line, _SEP_OUTSIDE_QUOTES, -1)
+    line = F.col(line) if isinstance(line, str) else line
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     return F.transform(parts, lambda p: F.nullif(F.regexp_replace(p, '"', ""), F.lit("")))
 
 

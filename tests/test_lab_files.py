@@ -92,3 +92,12 @@ def test_drifting_files_on_made_up_lines(spark):
     b = ["Sample,Result,Date Tested,Lab ID,CH1-Cq,CH2-Cq", "SWB1,Negative,2021-01-01 00:00:00,L,1,2"]
     lines = [("/in/a.csv", i + 1, x) for i, x in enumerate(a)] + [("/in/b.csv", i + 1, x) for i, x in enumerate(b)]
     _check(spark, lines)
+
+
+def test_long_lines_of_quoted_fields(spark):
+    # Made-up lines; the last quote of the second one is never closed.
+    lines = [(",".join(f'"a,{i}"' for i in range(50_000)),), ('x,"a,b",,"c,d',)]
+    rows = spark.createDataFrame(lines, "line string").select(labfiles.split_fields("line").alias("f"), labfiles.field_count("line").alias("n"))
+    long, short = rows.collect()
+    assert len(long.f) == long.n == 50_000 and long.f[-1] == "a,49999"
+    assert short.f == ["x", "a,b", None, "c", "d"] and short.n == 5

@@ -26,59 +26,87 @@ CLASSES = {"^[0-9]+$": math.inf, "^[0-9A-Fa-f]+$": 2.9, "^[A-Za-z_-]+$": 4.0, "^
 #: path. What stands beside them is judged on its own.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-    r"|(?i)abcdefghij(k(l(m(n(o(p(q(r(s(t(u(v(w(x(yz?)?)?)?)?)?)?)?)?)?)?)?)?)?)?)?|0?1234567890?|(/[a-z_-]{1,19}(?![^/])){2,}"
+    r"|(?i)abcdefghij(k(l(m(n(o(p(q(r(s(t(u(v(w(x(yz?)?)?)?)?)?)?)?)?)?)?)?)?)?)?)?|0?1234567890?|(?:/[a-z_-]{1,19}+(?![^/])){2,}+"
 )
 
 KINDS = ("assign", "access", "hex", "entropy")
 
 
+#: Values that are summed in one fold: a fold copies its result for each of them.
+BLOCK = 256
+
+
+def _let(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once however often the function uses it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
+def _sums(values: Column, start: Column) -> Column:
+    """The sum of the start and all values before each."""
+
+    def add(done: Column, value: Column) -> Column:
+        return F.struct((done["at"] + value).alias("at"), F.array_append(done["sums"], done["at"]).alias("sums"))
+
+    return F.aggregate(values, F.struct(start.alias("at"), F.array().cast("array<int>").alias("sums")), add)["sums"]
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of all values before each, for an array that may be very long."""
+    parts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+
+    def summed(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda x, y: x + y))
+        return F.flatten(F.zip_with(blocks, _sums(totals, F.lit(0)), _sums))
+
+    return _let(F.transform(parts, lambda first: F.slice(values, first, BLOCK)), summed)
+
+
 def located(text: Column, hits: Column, pattern: str) -> Column:
     """Start and end of every match in ``hits``, from the lengths of the matches and of the text between them."""
-    gaps = F.split(text, pattern, -1)
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
-    steps = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
+    steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit")))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + F.length(step["gap"])
-        end = start + F.length(step["hit"])
-        found = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.concat(done["spans"], found).alias("spans"))
+    def place(steps: Column) -> Column:
+        before = running_sums(F.transform(steps, lambda step: step["gap"] + step["hit"]))
+        start = F.zip_with(before, steps, lambda at, step: F.struct((at + step["gap"]).alias("start"), step["hit"].alias("length")))
+        return F.transform(start, lambda x: F.struct(x["start"], (x["start"] + x["length"]).alias("end")))
 
-    folded = F.aggregate(
-        F.slice(steps, 1, F.size(hits)), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add
-    )["spans"]
-    return F.when(F.size(hits) > 0, folded).otherwise(nothing)
+    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    return F.when(F.size(hits) > 0, _let(steps, place)).otherwise(nothing)
 
 
 def highest_entropy(value: Column, window: int) -> Column:
-    """The highest Shannon entropy, in bits per character, over all windows of a string.
+    """The highest Shannon entropy, in bits per character, over all windows of a string of ASCII characters.
 
-    With c the count of a character in the window, the entropy is log2(window) - sum(c * log2(c)) / window. When the
-    window moves on, only the counts of the leaving and the entering character change the sum.
+    With c the count of a character in the window, the entropy is log2(window) - sum(c * log2(c)) / window. The counts and
+    the sum are carried from window to window: only the leaving and the entering character change them.
     """
-    chars = F.split(value, "")
 
     def weight(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
 
-    def count(first: Column | int, width: int, char: Column) -> Column:
-        return F.size(F.filter(F.slice(chars, first, width), lambda c: c == char)).cast("double")
+    def change(state: Column, code: Column, by: int) -> Column:
+        def changed(n: Column) -> Column:
+            counts = F.concat(F.slice(state["counts"], 1, code), F.array(n + by), F.slice(state["counts"], code + 2, 128))
+            return F.struct(counts.alias("counts"), (state["total"] + weight(n + by) - weight(n)).alias("total"))
 
-    start = F.aggregate(
-        F.slice(chars, 1, window), F.lit(0.0), lambda total, char: total + F.log2(count(1, window, char))
-    )
+        return _let(F.get(state["counts"], code), changed)
 
-    def move(state: Column, last: Column) -> Column:
-        leaving, entering = F.get(chars, last - window - 1), F.get(chars, last - 1)
-        old, new = count(last - window, window, leaving), count(last - window + 1, window - 1, entering)
-        total = state["total"] + weight(old - 1) - weight(old) + weight(new + 1) - weight(new)
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
+    def fold(codes: Column) -> Column:
+        def move(state: Column, last: Column) -> Column:
+            own = F.struct(state["counts"].alias("counts"), state["total"].alias("total"))
+            left = F.when(last > window, change(state, F.get(codes, last - window - 1), -1)).otherwise(own)
 
-    ends = F.when(F.size(chars) > window, F.sequence(F.lit(window + 1), F.size(chars))).otherwise(
-        F.array().cast("array<int>")
-    )
-    least = F.aggregate(ends, F.struct(start.alias("total"), start.alias("least")), move)["least"]
-    return math.log2(window) - least / window
+            def judged(now: Column) -> Column:
+                least = F.when(last >= window, F.least(state["least"], now["total"])).otherwise(state["least"])
+                return F.struct(now["counts"].alias("counts"), now["total"].alias("total"), least.alias("least"))
+
+            return _let(_let(left, lambda rest: change(rest, F.get(codes, last - 1), 1)), judged)
+
+        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, move)["least"]
+
+    return math.log2(window) - _let(F.transform(F.split(value, ""), F.ascii), fold) / window
 
 
 def _random(value: Column, classes: dict[str, float], allowed: str, window: int) -> Column:

@@ -82,13 +82,20 @@ def lattice(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFr
     pieces = words.sparkSession.createDataFrame(rows, "known string, id int, rank int")
     # Joined by a number first: that is several times faster to look up than text.
     pieces = F.broadcast(pieces.withColumn("hash", F.xxhash64("known")))
-    longest = max((len(p) for p, _, _ in rows), default=1)
+    # No piece that begins with three given characters is longer than this.
+    longest: dict[str, int] = {}
+    for piece, _, _ in rows:
+        longest[piece[:3]] = max(len(piece), longest.get(piece[:3], 0))
+    longest = {begin: size for begin, size in longest.items() if size > 2}
+    begins = words.sparkSession.createDataFrame(list(longest.items()), "begin string, longest int")
+    begins = F.broadcast(begins.select(F.xxhash64("begin").alias("begins"), "begin", "longest"))
     n = F.length("word")
-    parts = (
-        words.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-        .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
-        .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
-    )
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+    begin = F.substring("word", F.col("start") + 1, F.lit(3))
+    starts = starts.join(begins, (F.xxhash64(begin) == F.col("begins")) & (begin == F.col("begin")), "left")
+    furthest = F.least(n, F.col("start") + F.coalesce("longest", F.lit(2)))
+    parts = starts.select(*words.columns, "start", F.explode(F.sequence(F.col("start") + 1, furthest)).alias("end"))
+    parts = parts.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
     single = F.col("end") == F.col("start") + 1
     edge = F.struct(
         F.coalesce("rank", F.lit(0)).alias("rank"),

@@ -37,7 +37,7 @@ def language_dictionaries(
     start = F.greatest(F.lit(1), ((F.length("text") - characters_per_text) / 2).cast("int"))
     rows = rows.select("lang", F.xxhash64("text").alias("pick"), F.substr("text", start, F.lit(characters_per_text)).alias("part"))
     order = Window.partitionBy("lang").orderBy("pick", "part")
-    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    sample = rows.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= texts_per_language).dropDuplicates(["lang", "place"])
     out: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "place").collect():
         out.setdefault(row.lang, []).append(row.part)

@@ -44,3 +44,11 @@ def test_a_language_with_little_text_is_still_found(docs_of):
 def test_without_labels_every_text_is_undetermined(docs_of):
     assert language.language_dictionaries(docs_of([("abc", None, None)])) == {}
     assert [r.lang_pred for r in language.identify(docs_of(["abc"]), {}).collect()] == ["und"]
+
+
+def test_copies_of_a_text_count_once(docs_of):
+    """Five hundred copies of one made-up text do not take the place of the others."""
+    texts = [(f"made up text {'abcdefghij'[i % 10] * (i // 10 + 1)} here", "en", None) for i in range(100)]
+    dictionaries = language.language_dictionaries(docs_of(texts + [("copied words only", "en", None)] * 500), texts_per_language=101)
+    once = language.language_dictionaries(docs_of([*texts, ("copied words only", "en", None)]), texts_per_language=101)
+    assert dictionaries == once and dictionaries["en"].count(b"copied") <= 1

@@ -238,16 +238,16 @@ def recent_samples_report(spark: SparkSession, root: str, *, days: int = 7) -> D
     return swab.unionByName(blood)
 
 
-def symptom_indicators(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def symptom_indicators(visits: DataFrame) -> tuple[DataFrame, list[str]]:
     """Each delivered response with one Yes/No column for every symptom option that occurs, and their names."""
-    once = table(spark, root, "visits").select("visit_id", "source_file", "symptoms_selected").distinct()
+    once = visits.select("visit_id", "source_file", "symptoms_selected").distinct()
     wide, names = reshape.array_to_indicators(once, "symptoms_selected", "selected")
     return wide.drop("symptoms_selected"), names
 
 
 def array_to_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The cells of the table of symptom indicators."""
-    wide, names = symptom_indicators(spark, root)
+    wide, names = symptom_indicators(table(spark, root, "visits"))
     cells = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value")) for n in names]
     kind = "array<struct<column_name:string,value:string>>"
     return wide.select("visit_id", "source_file", F.inline(F.array(*cells).cast(kind)))

@@ -67,7 +67,7 @@ def run_column_checks(spark: SparkSession, root: str, rules_path: str, out: str)
 
 def run_symptom_indicators(spark: SparkSession, root: str, out: str) -> None:
     """Write the wide table of symptom indicators, whose columns are found from the data."""
-    sinks.write_table(cleaning.symptom_indicators(spark, root)[0], out)
+    sinks.write_table(cleaning.symptom_indicators(table(spark, root, "visits"))[0], out)
 
 
 def run_lab_file_audit(spark: SparkSession, root: str, ledger: str, *, run_id: str | None = None) -> DataFrame:

@@ -62,9 +62,10 @@ def test_repeated_runs_leave_the_same_tables(spark, sf001):
         runs.run_submissions(spark, sf001, out)
         runs.run_drifting_lab_files(spark, sf001, out)
         runs.run_visit_timeline(spark, sf001, os.path.join(out, "timeline"))
+        runs.run_symptom_indicators(spark, sf001, os.path.join(out, "symptoms"))
         sizes.append({name: spark.read.parquet(os.path.join(out, name)).count() for name in sorted(os.listdir(out))})
     assert sizes[0] == sizes[1] and min(sizes[0].values()) > 0
-    assert set(sizes[0]) == {"submissions", "quarantined_submissions", "lab_rows", "rejected_files", "timeline"}
+    assert set(sizes[0]) == {"submissions", "quarantined_submissions", "lab_rows", "rejected_files", "timeline", "symptoms"}
     files = {r[0] for r in spark.read.parquet(os.path.join(out, "rejected_files")).select("file_path").collect()}
     read = {r[0] for r in spark.read.parquet(os.path.join(out, "lab_rows")).select("file_path").distinct().collect()}
     assert not files & read

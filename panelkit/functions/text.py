@@ -1,9 +1,8 @@
-"""Text repair and matching expressions: free text, barcodes, postcodes, regex."""
+"""Text repair expressions: free text, barcodes and postcodes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,11 +42,6 @@ def normalise_text(text) -> Column:
     return F.regexp_replace(t, r"\.$", "")
 
 
-def sentence_case(text) -> Column:
-    t = F.trim(_c(text))
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
-
-
 def alphanumeric_upper(text) -> Column:
     return F.upper(F.regexp_replace(_c(text), r"[^A-Za-z0-9]", ""))
 
@@ -103,38 +97,3 @@ def postcode_outward(postcode) -> Column:
     t = alphanumeric_upper(postcode)
     n = F.length(t)
     return F.when((n >= 5) & (n - 3 <= 4), F.substring(t, 1, n - 3))
-
-
-def replace_phrases(text, replacements: dict[str, str]) -> Column:
-    """Apply ordered regex replacements within a cell."""
-    return reduce(lambda acc, kv: F.regexp_replace(acc, kv[0], kv[1]), replacements.items(), _c(text))
-
-
-def matches(text, positive: str, negative: str | None = None) -> Column:
-    """True when text matches ``positive`` and not ``negative``; NULL text is empty."""
-    t = F.coalesce(_c(text), F.lit(""))
-    hit = t.rlike(positive)
-    if negative:
-        hit = hit & ~t.rlike(negative)
-    return hit
-
-
-def any_column_matches(columns, positive: str, negative: str | None = None) -> Column:
-    """True if any column matches ``positive`` and none matches ``negative``."""
-    cols = [_c(c) for c in columns]
-    pos = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit("")).rlike(positive) for c in cols])
-    if not negative:
-        return pos
-    neg = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit("")).rlike(negative) for c in cols])
-    return pos & ~neg
-
-
-def all_terms(text, patterns: Sequence[str]) -> Column:
-    """True when every pattern matches the text (NULL text is empty)."""
-    t = F.coalesce(_c(text), F.lit(""))
-    return reduce(lambda a, b: a & b, [t.rlike(p) for p in patterns])
-
-
-def contains_any(text, needles: Sequence[str]) -> Column:
-    t = _c(text)
-    return reduce(lambda a, b: a | b, [t.contains(n) for n in needles])

@@ -11,31 +11,36 @@ that the vocabulary was trained with.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.corpus import documents, map_rows, stored
 
 BLANK = "▁"
-#: Pieces do not run on from a letter or digit to anything else, nor on to a blank: words end there.
 _LETTER = r"\p{L}\p{N}\p{M}"
-WORD = rf"{BLANK}*+[^{_LETTER}{BLANK}]*+[{_LETTER}]++|{BLANK}*+[^{_LETTER}{BLANK}]++|{BLANK}++"
 #: Words whose boundaries fit the 63 bits of a mask and that have no long run of blanks or symbols, in which a merge can make an
 #: earlier one possible again. Other words are merged step by step.
 SHORT = rf"^{BLANK}{{0,15}}[^{_LETTER}{BLANK}]{{0,8}}[{_LETTER}]{{0,36}}$"
 #: Characters of text whose words are looked up together in one task.
 GROUP_CHARACTERS = 2_000_000
-#: Words that are encoded once for all groups, and the characters of text from which the commonest are chosen. This
-#: saves work and changes no result: any other word is encoded in each group that has it.
-COMMON_WORDS = 200_000
-SAMPLE_CHARACTERS = 20_000_000
+#: Words that every task knows, and the characters of text from which the commonest are chosen. This saves work and
+#: changes no result: any other word is encoded for the groups that have it.
+COMMON_WORDS = 300_000
+SAMPLE_CHARACTERS = 40_000_000
+#: Groups of documents that share one encoding of a rarer word.
+GROUPS_TOGETHER = 4096
 
 
 @dataclass(frozen=True)
@@ -126,10 +131,9 @@ def segment(edges: Column, length: Column) -> Column:
 
 
 def _encoded(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFrame:
-    """``words(*keys, word, seen_in)`` with the ids of each word's pieces."""
-    edges = lattice(words, vocabulary, [*keys, "seen_in"]).groupBy(*keys, "word")
-    edges = edges.agg(F.min("seen_in").alias("seen_in"), F.sort_array(F.collect_list("edge")).alias("edges"))
-    return edges.select(*keys, "word", segment(F.col("edges"), F.length("word")).alias("ids"), "seen_in")
+    """``words(*keys, word)`` with the ids of each word's pieces."""
+    edges = lattice(words, vocabulary, keys).groupBy(*keys, "word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    return edges.select(*keys, "word", segment(F.col("edges"), F.length("word")).alias("ids"))
 
 
 def merge_pieces(word: str, known: dict[str, tuple[int, int]]) -> list[int]:
@@ -162,16 +166,82 @@ def merge_pieces(word: str, known: dict[str, tuple[int, int]]) -> list[int]:
     return ids
 
 
+@lru_cache(1)
+def _kinds() -> np.ndarray:
+    """The kind of every character: 0 for blanks, 2 for letters, digits and marks, 1 for anything else."""
+    kinds = np.array([1 + (category(chr(c))[0] in "LNM") for c in range(sys.maxunicode + 1)], np.int8)
+    kinds[ord(BLANK)] = 0
+    return kinds
+
+
+def split_words(texts: Iterable[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in one array, and how many each text has.
+
+    A word is a run of blanks, then of symbols, then of letters, each of which may be missing: no piece of the vocabulary
+    runs on from a letter to anything else, nor on to a blank.
+    """
+    marked = [BLANK + text.replace(" ", BLANK) if text else "" for text in texts]
+    joined = "".join(marked)
+    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    begins = np.ones(len(characters) + 1, bool)
+    kinds = _kinds()[characters]
+    begins[1:-1] = kinds[1:] < kinds[:-1]
+    ends = np.cumsum(np.fromiter(map(len, marked), np.int64, len(marked)))
+    begins[ends] = True
+    widths = 1 + (characters >= 0x80).astype(np.int8) + (characters >= 0x800) + (characters >= 0x10000)
+    places = np.append(0, np.cumsum(widths, dtype=np.int64))[begins].astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(joined.encode())])
+    upto = np.append(0, np.cumsum(begins[:-1]))[ends]
+    return words, np.diff(upto, prepend=0)
+
+
+def _slices(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFrame:
     """The commonest words of a sample of ``texts(doc_id, text)``, encoded: at most ``COMMON_WORDS`` rows."""
     share = min(1.0, SAMPLE_CHARACTERS / max(1, total))
     sample = texts.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    words = words.where(F.col("word").rlike(SHORT))
-    words = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            counts = split_words(batch["text"].to_pylist())[0].value_counts()
+            yield pa.RecordBatch.from_arrays(counts.flatten(), names=["word", "n"])
+
+    words = sample.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    words = words.where((F.col("n") > 1) & F.col("word").rlike(SHORT)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
     # Dealt anew, as a sorted limit leaves all its rows in one partition.
-    words = words.select("word", F.lit(0).cast("bigint").alias("seen_in")).repartition("word")
-    return stored(_encoded(words, vocabulary, []).select("word", "ids"))
+    return stored(_encoded(words.select("word").repartition("word"), vocabulary, []))
+
+
+def rarer_words(texts: DataFrame, common: pa.Array) -> DataFrame:
+    """(part, word) for the words of ``texts(part, text)`` that are not among the common ones; pairs may repeat."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            words, sizes = split_words(batch["text"].to_pylist())
+            coded = words.dictionary_encode()
+            rare = pc.invert(pc.is_in(coded.dictionary, value_set=common)).to_numpy(zero_copy_only=False)
+            at = np.flatnonzero(rare[coded.indices.to_numpy()])
+            owner = np.searchsorted(np.cumsum(sizes), at, "right")
+            yield pa.RecordBatch.from_arrays([batch["part"].take(pa.array(owner)), words.take(pa.array(at))], ["part", "word"])
+
+    return texts.select("part", "text").mapInArrow(find, "part bigint, word string")
+
+
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``texts(part, doc_id, text)`` with each text compressed, which halves what is shuffled."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(3).compress
+        for batch in _slices(batches):
+            packed = pa.array([pack((t or "").encode()) for t in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["doc_id"], packed], ["part", "doc_id", "packed"])
+
+    return texts.select("part", "doc_id", "text").mapInArrow(compress, "part bigint, doc_id bigint, packed binary")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROUP_CHARACTERS) -> DataFrame:
@@ -179,65 +249,55 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
 
     ``exact`` tells whether the ids decode to the text. Characters outside the vocabulary become bytes. A null or
     empty text has no ids. As in SentencePiece itself, a blank is set before the text, and the character that marks
-    blanks decodes as one. Documents are dealt into groups of about ``group_characters``; each group's distinct words
-    are encoded in the task that holds its documents, so that only the documents are shuffled; the commonest words are
-    encoded beforehand.
+    blanks decodes as one. Each distinct word is encoded once. Documents are dealt into groups of about
+    ``group_characters``, and each group gets the ids of its words, so that no task needs those of all.
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = total // group_characters + 1
-    marked = F.when(F.col("text") != "", F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(marked, F.lit("")).alias("text"))
-    common = common_words(texts, vocabulary, total)
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
-    dealt = texts.select(part, "doc_id", "text").repartition(4 * groups, "part")  # so many that few of them get several groups
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    # Both branches read the same columns, so that Spark shuffles the documents once for both.
-    distinct = dealt.select("part", "doc_id", F.explode(words).alias("word")).where(F.col("word").rlike(SHORT))
-    distinct = distinct.groupBy("part", "word").agg(F.min("doc_id").alias("seen_in"))
-    distinct = distinct.join(F.broadcast(common.select("word")), "word", "left_anti")
-    encoded = _encoded(distinct, vocabulary, ["part"]).withColumnRenamed("part", "dictionary")
-    joined = dealt.select("part", "doc_id", words.alias("words")).groupBy("part").cogroup(encoded.groupBy("dictionary"))
-    return joined.applyInArrow(_assembler(vocabulary, common.toArrow()), "doc_id bigint, ids array<int>, exact boolean")
+    texts = docs.select(part, F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    common = common_words(texts, vocabulary, total).select("word", "ids").toArrow()
+    rarer = rarer_words(texts, common["word"].combine_chunks()).where(F.col("word").rlike(SHORT))
+    together = F.floor(F.col("part") / GROUPS_TOGETHER).alias("together")
+    rarer = rarer.groupBy("word", together).agg(F.collect_set("part").alias("parts"))
+    encoded = _encoded(rarer, vocabulary, ["together", "parts"])
+    encoded = encoded.select(F.explode("parts").alias("dictionary"), "word", "ids")
+    joined = _compressed(texts).groupBy("part").cogroup(encoded.groupBy("dictionary"))
+    return joined.applyInArrow(_assembler(vocabulary, common), "doc_id bigint, ids array<int>, exact boolean")
 
 
 def _assembler(vocabulary: Vocabulary, common: pa.Table):
     byte_ids, meaning = vocabulary.byte_ids, vocabulary.as_bytes()
     known = {p: (int(r), i) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None}
 
+    def spell(ids: list[int]) -> list[int]:
+        """Ids with the bytes of characters that are no piece."""
+        return [i for v in ids for i in ([v] if v >= 0 else [byte_ids[b] for b in chr(-1 - v).encode("utf-8", "replace")])]
+
     def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         """Put the ids of each word in the places where the group's documents have it."""
-        columns = ["word", "ids"]
-        encoded = encoded.select(columns)
-        words = texts["words"].combine_chunks().flatten()
-        encoded = pa.concat_tables([encoded, common.select(columns).cast(encoded.schema)])
-        distinct = words.unique()
-        rest = distinct.filter(pc.invert(pc.is_in(distinct, value_set=encoded["word"].combine_chunks())))
-        merged = pa.array([merge_pieces(w, known) for w in rest.to_pylist()], pa.list_(pa.int32()))
-        encoded = pa.concat_tables([encoded, pa.table({"word": rest, "ids": merged}).cast(encoded.schema)])
-        ids = encoded["ids"].combine_chunks()
-        values, sizes = ids.flatten().to_numpy(zero_copy_only=False), ids.value_lengths().to_numpy(zero_copy_only=False)
-        if (values < 0).any():
-            spelt = [[byte_ids[b] for b in chr(-1 - v).encode("utf-8", "replace")] if v < 0 else [v] for v in values.tolist()]
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            sizes = np.bincount(owner, [len(s) for s in spelt], len(sizes)).astype(np.int64)
-            values = np.array([i for s in spelt for i in s], np.int32)
-        firsts = np.cumsum(sizes) - sizes
-        lists = texts["words"].combine_chunks()
-        at = pc.index_in(words, value_set=encoded["word"].combine_chunks()).to_numpy(zero_copy_only=False)
-        at = at.astype(np.int64)
-        ends = np.cumsum(sizes[at])
-        places = np.repeat(firsts[at] - ends + sizes[at], sizes[at]) + np.arange(ends[-1] if len(ends) else 0)
-        tokens = values[places].astype(np.int32)
-        last_word = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-        offsets = np.append(0, np.append(0, ends)[last_word])
-        bytes_at = np.append(0, np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False)))[np.append(0, last_word)]
-        text = b"".join(words.cast(pa.binary()).to_pylist())
-        exact = [
-            b"".join(map(meaning.__getitem__, tokens[i:j].tolist())) == text[a:b]
-            for i, j, a, b in zip(offsets, offsets[1:], bytes_at, bytes_at[1:])
+        unpack = zstandard.ZstdDecompressor().decompress
+        words, n_words = split_words(unpack(t).decode() for t in texts["packed"].to_pylist())
+        coded = words.dictionary_encode()
+        distinct, at = coded.dictionary, coded.indices.to_numpy()
+        encoded = encoded.select(["word", "ids"])
+        encoded = pa.concat_tables([encoded, common.cast(encoded.schema)])
+        row = pc.index_in(distinct, value_set=encoded["word"].combine_chunks())
+        ids = encoded["ids"].combine_chunks().take(row).to_pylist()
+        spelt = [
+            spell(merge_pieces(word, known) if found is None else found)
+            for word, found in zip(distinct.to_pylist(), ids, strict=True)
         ]
-        found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()))
-        return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "ids": found, "exact": pa.array(exact, pa.bool_())})
+        right = [b"".join(map(meaning.__getitem__, i)) == w for i, w in zip(spelt, distinct.cast(pa.binary()).to_pylist(), strict=True)]
+        sizes = np.fromiter(map(len, spelt), np.int64, len(spelt))
+        values = np.fromiter(chain.from_iterable(spelt), np.int32, sizes.sum())
+        ends = np.cumsum(sizes[at])
+        places = np.repeat((np.cumsum(sizes) - sizes)[at] - ends + sizes[at], sizes[at]) + np.arange(ends[-1] if len(ends) else 0)
+        last_word = np.append(0, np.cumsum(n_words))
+        offsets = np.append(0, ends)[last_word].astype(np.int32)
+        wrong = np.append(0, np.cumsum(~np.array(right, bool)[at]))[last_word]
+        found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[places]))
+        return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "ids": found, "exact": pa.array(np.diff(wrong) == 0)})
 
     return assemble
 

@@ -64,4 +64,4 @@ def test_documents_are_shuffled_once(docs_of, vocabulary):
     encoded = pieces.encode(docs_of(TEXTS), vocabulary)
     encoded.collect()
     plan = encoded._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("ReusedExchange") == 1
+    assert plan.count("Exchange hashpartitioning(part#") == 1

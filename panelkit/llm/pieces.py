@@ -37,8 +37,8 @@ SHORT = rf"^{BLANK}{{0,15}}[^{_LETTER}{BLANK}]{{0,8}}[{_LETTER}]{{0,36}}$"
 GROUP_CHARACTERS = 2_000_000
 #: Words that every task knows, and the characters of text from which the commonest are chosen. This saves work and
 #: changes no result: any other word is encoded for the groups that have it.
-COMMON_WORDS = 300_000
-SAMPLE_CHARACTERS = 40_000_000
+COMMON_WORDS = 500_000
+SAMPLE_CHARACTERS = 160_000_000
 #: Groups of documents that share one encoding of a rarer word.
 GROUPS_TOGETHER = 4096
 
@@ -130,10 +130,11 @@ def segment(edges: Column, length: Column) -> Column:
     return F.aggregate(edges, _bit(length + 1) - 1, merge, ids)
 
 
-def _encoded(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFrame:
-    """``words(*keys, word)`` with the ids of each word's pieces."""
-    edges = lattice(words, vocabulary, keys).groupBy(*keys, "word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    return edges.select(*keys, "word", segment(F.col("edges"), F.length("word")).alias("ids"))
+def _encoded(words: DataFrame, vocabulary: Vocabulary, *keys: str, carried: str = "word") -> DataFrame:
+    """``words(*keys, word)`` with the ids of each word's pieces, and with the column ``carried`` as ``of``."""
+    edges = lattice(words.withColumn("of", F.col(carried)), vocabulary, [*keys, "of"]).groupBy(*keys, "word")
+    edges = edges.agg(F.first("of").alias("of"), F.sort_array(F.collect_list("edge")).alias("edges"))
+    return edges.select("word", segment(F.col("edges"), F.length("word")).alias("ids"), "of")
 
 
 def merge_pieces(word: str, known: dict[str, tuple[int, int]]) -> list[int]:
@@ -189,13 +190,13 @@ def split_words(texts: Iterable[str | None]) -> tuple[pa.Array, np.ndarray]:
     ends = np.cumsum(np.fromiter(map(len, marked), np.int64, len(marked)))
     begins[ends] = True
     widths = 1 + (characters >= 0x80).astype(np.int8) + (characters >= 0x800) + (characters >= 0x10000)
-    places = np.append(0, np.cumsum(widths, dtype=np.int64))[begins].astype(np.int32)
+    first = np.flatnonzero(begins[:-1])
+    places = np.append(0, np.cumsum(np.add.reduceat(widths, first, dtype=np.int64)) if len(first) else []).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(joined.encode())])
-    upto = np.append(0, np.cumsum(begins[:-1]))[ends]
-    return words, np.diff(upto, prepend=0)
+    return words, np.diff(np.searchsorted(first, ends), prepend=0)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -214,20 +215,23 @@ def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFr
     words = sample.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     words = words.where((F.col("n") > 1) & F.col("word").rlike(SHORT)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
     # Dealt anew, as a sorted limit leaves all its rows in one partition.
-    return stored(_encoded(words.select("word").repartition("word"), vocabulary, []))
+    return stored(_encoded(words.select("word").repartition("word"), vocabulary).select("word", "ids"))
 
 
 def rarer_words(texts: DataFrame, common: pa.Array) -> DataFrame:
-    """(part, word) for the words of ``texts(part, text)`` that are not among the common ones; pairs may repeat."""
+    """(part, word) for the words of ``texts(part, text)`` that are not among the common ones, once for each text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             words, sizes = split_words(batch["text"].to_pylist())
             coded = words.dictionary_encode()
             rare = pc.invert(pc.is_in(coded.dictionary, value_set=common)).to_numpy(zero_copy_only=False)
-            at = np.flatnonzero(rare[coded.indices.to_numpy()])
+            codes = coded.indices.to_numpy()
+            at = np.flatnonzero(rare[codes])
             owner = np.searchsorted(np.cumsum(sizes), at, "right")
-            yield pa.RecordBatch.from_arrays([batch["part"].take(pa.array(owner)), words.take(pa.array(at))], ["part", "word"])
+            owner, code = np.divmod(np.unique(owner * len(rare) + codes[at]), max(1, len(rare)))
+            found = [batch["part"].take(pa.array(owner)), coded.dictionary.take(pa.array(code))]
+            yield pa.RecordBatch.from_arrays(found, ["part", "word"])
 
     return texts.select("part", "text").mapInArrow(find, "part bigint, word string")
 
@@ -258,10 +262,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
     texts = docs.select(part, F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     common = common_words(texts, vocabulary, total).select("word", "ids").toArrow()
     rarer = rarer_words(texts, common["word"].combine_chunks()).where(F.col("word").rlike(SHORT))
-    together = F.floor(F.col("part") / GROUPS_TOGETHER).alias("together")
-    rarer = rarer.groupBy("word", together).agg(F.collect_set("part").alias("parts"))
-    encoded = _encoded(rarer, vocabulary, ["together", "parts"])
-    encoded = encoded.select(F.explode("parts").alias("dictionary"), "word", "ids")
+    # So many partitions that the edges of each are sorted in memory.
+    rarer = rarer.withColumn("together", F.floor(F.col("part") / GROUPS_TOGETHER)).repartition(groups // 4 + 1, "word", "together")
+    rarer = rarer.groupBy("word", "together").agg(F.collect_set("part").alias("parts"))
+    encoded = _encoded(rarer, vocabulary, "together", carried="parts")
+    encoded = encoded.select(F.explode("of").alias("dictionary"), "word", "ids")
     joined = _compressed(texts).groupBy("part").cogroup(encoded.groupBy("dictionary"))
     return joined.applyInArrow(_assembler(vocabulary, common), "doc_id bigint, ids array<int>, exact boolean")
 

@@ -272,7 +272,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
 
 
 def _assembler(vocabulary: Vocabulary, common: pa.Table):
-    byte_ids, meaning = vocabulary.byte_ids, vocabulary.as_bytes()
+    byte_ids, meaning = vocabulary.byte_ids, pa.array(vocabulary.as_bytes(), pa.binary())
     known = {p: (int(r), i) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None}
 
     def spell(ids: list[int]) -> list[int]:
@@ -288,19 +288,25 @@ def _assembler(vocabulary: Vocabulary, common: pa.Table):
         encoded = encoded.select(["word", "ids"])
         encoded = pa.concat_tables([encoded, common.cast(encoded.schema)])
         row = pc.index_in(distinct, value_set=encoded["word"].combine_chunks())
-        ids = encoded["ids"].combine_chunks().take(row).to_pylist()
-        spelt = [
-            spell(merge_pieces(word, known) if found is None else found)
-            for word, found in zip(distinct.to_pylist(), ids, strict=True)
-        ]
-        right = [b"".join(map(meaning.__getitem__, i)) == w for i, w in zip(spelt, distinct.cast(pa.binary()).to_pylist(), strict=True)]
-        sizes = np.fromiter(map(len, spelt), np.int64, len(spelt))
-        values = np.fromiter(chain.from_iterable(spelt), np.int32, sizes.sum())
+        ids = encoded["ids"].combine_chunks().take(row)
+        # Words to merge step by step, and those with characters that are no piece.
+        sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        odd = np.union1d(owner[ids.flatten().to_numpy(zero_copy_only=False) < 0], np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)))
+        listed = zip(distinct.take(pa.array(odd)).to_pylist(), ids.take(pa.array(odd)).to_pylist(), strict=True)
+        spelt = pa.array([spell(merge_pieces(word, known) if found is None else found) for word, found in listed], ids.type)
+        chosen = np.arange(len(sizes))
+        chosen[odd] = len(sizes) + np.arange(len(odd))
+        ids = pa.concat_arrays([ids, spelt]).take(pa.array(chosen))
+        values, sizes = ids.flatten().to_numpy(zero_copy_only=False), ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        starts = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        back = pc.binary_join(pa.ListArray.from_arrays(starts, meaning.take(pa.array(values))), b"")
+        right = pc.equal(back, distinct.cast(pa.binary())).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes[at])
         places = np.repeat((np.cumsum(sizes) - sizes)[at] - ends + sizes[at], sizes[at]) + np.arange(ends[-1] if len(ends) else 0)
         last_word = np.append(0, np.cumsum(n_words))
         offsets = np.append(0, ends)[last_word].astype(np.int32)
-        wrong = np.append(0, np.cumsum(~np.array(right, bool)[at]))[last_word]
+        wrong = np.append(0, np.cumsum(~right[at]))[last_word]
         found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[places]))
         return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "ids": found, "exact": pa.array(np.diff(wrong) == 0)})
 

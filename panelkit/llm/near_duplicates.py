@@ -167,9 +167,8 @@ def _apart(texts: DataFrame, groups: DataFrame, similar: float, typical: bool, b
     """
     grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("least", F.coalesce("least", "id"))
     buckets = grouped.select("id", "least", F.explode("keys").alias("key"))
-    # In a bucket of three, the leaders have been compared with everything.
     split = buckets.groupBy("key").agg(F.count("*").alias("size"), F.min("least").alias("low"), F.max("least").alias("high"))
-    split = split.where("size > 3 and low != high").select("key", F.ceil(F.col("size") / block).alias("blocks"))
+    split = split.where("low != high").select("key", F.ceil(F.col("size") / block).alias("blocks"))
     members = buckets.join(split, "key").withColumn("mine", F.pmod(F.xxhash64("id"), "blocks"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     task = ["key", "one", "two"]

@@ -70,6 +70,23 @@ def test_copies_that_resemble_only_their_original_are_grouped(docs_of):
     assert {got[i] for i in near} == {got[150]}
 
 
+def families():
+    """Made-up texts in threes, the last two of which are near duplicates, while the first resembles both less."""
+    texts = []
+    for g in range(24):
+        last = changed(prose(2000 + g, 120), 3, g)
+        texts += [changed(last, 6, 100 + g), last, changed(last, 2, 200 + g)]
+    pairs = [(i + 1, i + 2) for i in range(0, len(texts), 3)]
+    assert all(by_hand(texts[a], texts[b]) >= 0.8 > max(by_hand(texts[a - 1], texts[a]), by_hand(texts[a - 1], texts[b])) for a, b in pairs)
+    return [" ".join(t) for t in texts], pairs
+
+
+def test_near_duplicates_that_a_third_text_resembles_are_grouped(docs_of):
+    texts, pairs = families()
+    got = {r.doc_id: r.class_id for r in nd.near_duplicates(docs_of(texts)).collect()}
+    assert got == {i: i for i in range(len(texts))} | {b: a for a, b in pairs}
+
+
 def test_parity_maps_never_differ_more_than_the_texts():
     for seed in range(40):
         a = prose(seed, 300)

@@ -23,13 +23,10 @@ class TermRule:
 def texts_with_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Which of ``terms(term)`` each of ``texts(text)`` holds, also inside words: (text, term).
 
-    Every part of a text that is as long as some term is looked up, so the cost does not grow with the number of terms.
+    The terms go to every task, and each text is searched where it lies. So the cost grows with the length of the texts,
+    not with its square, and only terms that were found are shuffled.
     """
-    lengths = terms.agg(F.collect_set(F.length("term"))).scalar()
-    sized = texts.select("text", F.explode(lengths).alias("n")).where(F.length("text") >= F.col("n"))
-    starts = F.explode(F.sequence(F.lit(1), F.length("text") - F.col("n") + 1)).alias("start")
-    parts = sized.select("text", "n", starts).select("text", F.substring("text", F.col("start"), F.col("n")).alias("term"))
-    return parts.join(terms, "term").distinct()
+    return texts.join(F.broadcast(terms), F.contains("text", "term")).select("text", "term").distinct()
 
 
 def judge_texts(texts: DataFrame, rules: Mapping[str, TermRule]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Required and forbidden terms in made-up job texts."""
 
-from panelkit.operators.terms import TermRule
+from panelkit.operators.terms import TermRule, texts_with_terms
 from panelkit.plans.occupation import match_terms
 
 RULES = {"home": TermRule([[["wfh"]], [["A", "B"], ["C"]]], ["X"]), "any": TermRule([[["AB"]]])}
@@ -17,3 +17,10 @@ def test_terms_of_one_group_may_not_come_from_both_texts(spark):
         (True, False, True), no, (True, False, True), (True, True, False), no, no, (False, True, False), no
     ]
     assert [job for job in jobs if found[(*job, "any")][2]] == [("ab", "x")]
+
+
+def test_long_texts_are_not_cut_up(spark):
+    texts = spark.createDataFrame([("x" * 5000 + "\u00e9ab",), ("b",)], "text string")
+    found = texts_with_terms(texts, spark.createDataFrame([("\u00e9a",), ("b",), ("c",)], "term string"))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((len(r.text), r.term) for r in found.collect()) == [(1, "b"), (5003, "b"), (5003, "\u00e9a")]

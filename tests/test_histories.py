@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.dates import parse_timestamp
 from panelkit.operators import impute
+from panelkit.operators.events import asof_latest
 from panelkit.plans import composite, events, ingest, occupation, weights
 from panelkit.sources import sinks
 
@@ -44,6 +45,24 @@ def test_donors_at_one_time_give_the_greatest_visit_id(spark, tables):
         assert got["v1"] == "Transport"
 
 
+def test_donors_agree_in_the_same_answers(spark, tables):
+    rows = [
+        visit(0, work_sector="Retail", work_status="a", work_main_job_title="x"),
+        visit(1, work_sector=None, work_status="a", work_main_job_role="x"),
+        visit(2, work_sector=None, work_status="a", work_main_job_title="y"),
+    ]
+    filled = events.fuzzy_fill(spark, tables(visits=rows))
+    assert {r.visit_id: r.work_sector for r in filled.collect()} == {"v0": "Retail", "v1": None, "v2": "Retail"}
+
+
+def test_bare_queries_are_answered_without_a_join(spark):
+    queries = spark.createDataFrame([(1, 5, 10), (1, 5, 10), (1, 2, 11), (2, 9, 12)], "who int, at int, row long")
+    known = spark.createDataFrame([(1, 3, "a"), (1, 5, "b"), (1, 5, "c"), (1, 6, "d")], "who int, since int, what string")
+    got = asof_latest(queries, known, ["who"], "at", "since", F.col("what"), tie_rank=F.col("what"), query_key="row")
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 2, 11, None), (1, 5, 10, "c"), (1, 5, 10, "c"), (2, 9, 12, None)]
+
+
 def test_rows_of_unknown_versions_are_kept(spark, tables):
     root = tables(visits=[visit(i, questionnaire_version=n, window_id="w") for i, n in enumerate((0, 4, 9, None))])
     got = {r.visit_id: r.window_id for r in ingest.union_versions(spark, root).collect()}

@@ -1,13 +1,14 @@
 """Small made-up histories with answers written by hand."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import parse_timestamp
 from panelkit.operators import impute
 from panelkit.operators.events import asof_latest
-from panelkit.plans import composite, events, ingest, occupation, weights
+from panelkit.plans import composite, demographics, events, ingest, occupation, weights
 from panelkit.sources import sinks
 
 DAY = dt.datetime(2022, 3, 1, 9)
@@ -63,6 +64,21 @@ def test_bare_queries_are_answered_without_a_join(spark):
     assert sorted(map(tuple, got.collect()), key=str) == [(1, 2, 11, None), (1, 5, 10, "c"), (1, 5, 10, "c"), (2, 9, 12, None)]
 
 
+def test_households_are_judged_without_a_row_per_member_and_date(spark, tables):
+    day = {"household_id": 1, "visit_datetime": DAY}
+    people = [(1, 1950), (2, DAY.year - 30), (3, DAY.year - 8), (3, DAY.year - 7), (4, DAY.year + 1)]
+    people = [{"participant_id": i, "household_id": 1, "date_of_birth": dt.datetime(y, 1, 1)} for i, y in people]
+    area = {"lsoa_code": "E1", "country_name": "England"}
+    root = tables(
+        visits=[visit(0, **day), visit(1, **{**day, "household_id": 2})], participants=people, areas=[area],
+        households=[{"household_id": 1, "lsoa_code": "E1"}],
+    )
+    judged = demographics.multigenerational_households(spark, root)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*visit_date[^\]]*participant_id", plan)
+    assert sorted((r.household_id, r.members, r.multigen) for r in judged.collect()) == [(1, 3, True), (2, 0, False)]
+
+
 def test_rows_of_unknown_versions_are_kept(spark, tables):
     root = tables(visits=[visit(i, questionnaire_version=n, window_id="w") for i, n in enumerate((0, 4, 9, None))])
     got = {r.visit_id: r.window_id for r in ingest.union_versions(spark, root).collect()}

@@ -128,3 +128,9 @@ def test_repeated_rows_are_kept_once(docs_of):
     docs = docs_of(["a b c d e f g", "h i", "a b c d e f g", None])
     got = nd.drop_near_duplicates(docs.union(docs))
     assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == [0, 1, 3]
+
+
+def test_one_text_is_kept_of_each_pair_that_a_third_resembles(docs_of):
+    texts, pairs = families()
+    kept = {r.doc_id for r in nd.drop_near_duplicates(docs_of(texts)).collect()}
+    assert kept == set(range(len(texts))) - {b for _, b in pairs}

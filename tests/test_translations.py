@@ -3,6 +3,7 @@
 import random
 import re
 import tempfile
+import time
 from datetime import datetime
 
 import pytest
@@ -63,6 +64,34 @@ def test_longest_phrases_from_the_left_are_replaced(spark, returned):
     assert {r[0]: (r[1], r[2]) for r in done} == {t: x for t, x in expected.items() if x[1]}
 
 
+def replaced(spark, returned, texts, phrases):
+    rows = [("v", "free_text_comment", " ".join(k), v, datetime(2021, 1, 2)) for k, v in phrases.items()]
+    frame = spark.createDataFrame([(t,) for t in texts], "raw_text string")
+    found = translations.find_phrases(frame, translations.phrase_table(returned(rows)))
+    new_text, n = translations.replace_found(F.col("raw_text"), F.col("found"))
+    return {r[0]: (r[1], r[2]) for r in frame.join(found, "raw_text").select("raw_text", new_text, n).collect()}
+
+
+def test_long_phrases_are_replaced_where_they_occur_whole(spark, returned):
+    draw, phrases = random.Random(5), {("a", "b"): "1", ("b", "b", "a"): "2"}
+    texts = [[draw.choice("ab") for _ in range(200)] for _ in range(12)]
+    for i, size in enumerate([7, 8, 9, 20, 63, 64, 65, 71, 72, 73, 100, 130] * 3):
+        start = draw.randrange(200 - size)
+        words = texts[i % 12][start : start + size]
+        phrases[tuple(words)] = f"<{i}>"
+        phrases[(*words, *texts[i % 12][start + size : start + size + 9], "c")] = "differs at its end"
+    texts = [" ".join(t) for t in texts]
+    assert replaced(spark, returned, texts, phrases) == {t: by_hand(t, phrases) for t in texts}
+
+
+def test_time_does_not_grow_with_the_lengths_of_phrases(spark, returned):
+    phrases = {("a", "b") * k: f"<{k}>" for k in (1, *range(25, 1501, 25))}
+    text = "a b " * (3 * 1500 + 1475 + 2)
+    start = time.monotonic()
+    assert replaced(spark, returned, [text], phrases) == {text: ("<1500> " * 3 + "<1475> <1> <1> ", 6)}
+    assert time.monotonic() - start < 180  # comparing the text with each length takes several times as long
+
+
 def test_answers_without_phrases_stay_as_they_are(spark, sf001):
     rows = translations.replace_phrases(spark, sf001).collect()
     phrases = {tuple(r.words): r.new_value for r in translations.phrase_table(table(spark, sf001, "translations")).collect()}

@@ -39,6 +39,8 @@ GROUP_CHARACTERS = 2_000_000
 #: changes no result: any other word is encoded for the groups that have it.
 COMMON_WORDS = 500_000
 SAMPLE_CHARACTERS = 160_000_000
+#: Tasks that encode the common words, about 10,000 each at most.
+COMMON_PARTITIONS = 48
 #: Groups of documents that share one encoding of a rarer word.
 GROUPS_TOGETHER = 4096
 
@@ -214,8 +216,9 @@ def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFr
 
     words = sample.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     words = words.where((F.col("n") > 1) & F.col("word").rlike(SHORT)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
-    # Dealt anew, as a sorted limit leaves all its rows in one partition.
-    return stored(_encoded(words.select("word").repartition("word"), vocabulary).select("word", "ids"))
+    # Dealt anew, as a sorted limit leaves all its rows in one partition. Without a number, Spark would put the new ones
+    # together again, as words are small; but their edges are not.
+    return stored(_encoded(words.select("word").repartition(COMMON_PARTITIONS, "word"), vocabulary).select("word", "ids"))
 
 
 def rarer_words(texts: DataFrame, common: pa.Array) -> DataFrame:

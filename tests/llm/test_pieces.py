@@ -65,3 +65,9 @@ def test_documents_are_shuffled_once(docs_of, vocabulary):
     encoded.collect()
     plan = encoded._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning(part#") == 1
+
+
+def test_common_words_are_encoded_in_many_tasks(docs_of, vocabulary):
+    text = " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst")
+    common = pieces.common_words(docs_of([text, text]), vocabulary, 2 * len(text))
+    assert common.count() == 100 and len(common.inputFiles()) > 20

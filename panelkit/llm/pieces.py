@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.corpus import documents, map_rows, stored
+from panelkit.llm.corpus import documents, map_rows, slices, stored
 
 BLANK = "▁"
 _LETTER = r"\p{L}\p{N}\p{M}"
@@ -79,17 +79,27 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
+def _ranked(vocabulary: Vocabulary) -> pa.Table:
+    """(known, id, rank) of the pieces that merges make.
+
+    Spark reads an Arrow table as it is. For a list of rows it would start further Python processes on each executor.
+    """
+    rows = [(p, i, int(r)) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None]
+    columns = zip(*rows, strict=True) if rows else ([], [], [])
+    kinds = {"known": pa.string(), "id": pa.int32(), "rank": pa.int32()}
+    return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+
+
 def lattice(words: DataFrame, vocabulary: Vocabulary, keys: list[str]) -> DataFrame:
     """The edges of each ``word``: its substrings that are pieces, and every single character.
 
     ``ends`` has the bits of an edge's two boundaries set. A character that is no piece has -1 minus its code point as
     its id.
     """
-    rows = [(p, i, int(r)) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None]
-    pieces = words.sparkSession.createDataFrame(rows, "known string, id int, rank int")
+    pieces = words.sparkSession.createDataFrame(_ranked(vocabulary))
     # Joined by a number first: that is several times faster to look up than text.
     pieces = F.broadcast(pieces.withColumn("hash", F.xxhash64("known")))
-    longest = max((len(p) for p, _, _ in rows), default=1)
+    longest = max((len(p) for p, r in zip(vocabulary.pieces, vocabulary.ranks, strict=True) if r is not None), default=1)
     n = F.length("word")
     parts = (
         words.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
@@ -198,19 +208,13 @@ def split_words(texts: Iterable[str | None]) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(first, ends), prepend=0)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFrame:
     """The commonest words of a sample of ``texts(doc_id, text)``, encoded: at most ``COMMON_WORDS`` rows."""
     share = min(1.0, SAMPLE_CHARACTERS / max(1, total))
     sample = texts.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             counts = split_words(batch["text"].to_pylist())[0].value_counts()
             yield pa.RecordBatch.from_arrays(counts.flatten(), names=["word", "n"])
 
@@ -221,14 +225,24 @@ def common_words(texts: DataFrame, vocabulary: Vocabulary, total: int) -> DataFr
     return stored(_encoded(words.select("word").repartition(COMMON_PARTITIONS, "word"), vocabulary).select("word", "ids"))
 
 
+def _places(words: pa.Array, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``words`` are among the ``distinct`` ones, and where there.
+
+    Only the distinct words are hashed, as a text has far fewer of them than there are common words.
+    """
+    at = pc.index_in(words, value_set=distinct)
+    return np.flatnonzero(at.is_valid().to_numpy(zero_copy_only=False)), at.drop_null().to_numpy()
+
+
 def rarer_words(texts: DataFrame, common: pa.Array) -> DataFrame:
     """(part, word) for the words of ``texts(part, text)`` that are not among the common ones, once for each text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             words, sizes = split_words(batch["text"].to_pylist())
             coded = words.dictionary_encode()
-            rare = pc.invert(pc.is_in(coded.dictionary, value_set=common)).to_numpy(zero_copy_only=False)
+            rare = np.ones(len(coded.dictionary), bool)
+            rare[_places(common, coded.dictionary)[1]] = False
             codes = coded.indices.to_numpy()
             at = np.flatnonzero(rare[codes])
             owner = np.searchsorted(np.cumsum(sizes), at, "right")
@@ -244,7 +258,7 @@ def _compressed(texts: DataFrame) -> DataFrame:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(3).compress
-        for batch in _slices(batches):
+        for batch in slices(batches):
             packed = pa.array([pack((t or "").encode()) for t in batch["text"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["part"], batch["doc_id"], packed], ["part", "doc_id", "packed"])
 
@@ -276,6 +290,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, group_characters: int = GROU
 
 def _assembler(vocabulary: Vocabulary, common: pa.Table):
     byte_ids, meaning = vocabulary.byte_ids, pa.array(vocabulary.as_bytes(), pa.binary())
+    common = common.combine_chunks()
     known = {p: (int(r), i) for i, (p, r) in enumerate(zip(vocabulary.pieces, vocabulary.ranks, strict=True)) if r is not None}
 
     def spell(ids: list[int]) -> list[int]:
@@ -285,13 +300,16 @@ def _assembler(vocabulary: Vocabulary, common: pa.Table):
     def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         """Put the ids of each word in the places where the group's documents have it."""
         unpack = zstandard.ZstdDecompressor().decompress
-        words, n_words = split_words(unpack(t).decode() for t in texts["packed"].to_pylist())
-        coded = words.dictionary_encode()
+        split = [split_words(unpack(t).decode() for t in some["packed"].to_pylist()) for some in slices(texts.to_batches(), 64)]
+        n_words = np.concatenate([n for _, n in split] or [np.zeros(0, np.int64)])
+        coded = pa.concat_arrays([w for w, _ in split] or [pa.array([], pa.string())]).dictionary_encode()
         distinct, at = coded.dictionary, coded.indices.to_numpy()
-        encoded = encoded.select(["word", "ids"])
-        encoded = pa.concat_tables([encoded, common.cast(encoded.schema)])
-        row = pc.index_in(distinct, value_set=encoded["word"].combine_chunks())
-        ids = encoded["ids"].combine_chunks().take(row)
+        row, lists = np.full(len(distinct), -1), []
+        for table in (common, encoded):
+            of, place = _places(table["word"].combine_chunks(), distinct)
+            row[place] = sum(map(len, lists)) + np.arange(len(of))
+            lists.append(table["ids"].combine_chunks().take(pa.array(of)).cast(pa.list_(pa.int32())))
+        ids = pa.concat_arrays(lists).take(pa.array(row, mask=row < 0))
         # Words to merge step by step, and those with characters that are no piece.
         sizes = pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False)
         owner = np.repeat(np.arange(len(sizes)), sizes)

@@ -71,3 +71,9 @@ def test_common_words_are_encoded_in_many_tasks(docs_of, vocabulary):
     text = " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst")
     common = pieces.common_words(docs_of([text, text]), vocabulary, 2 * len(text))
     assert common.count() == 100 and len(common.inputFiles()) > 20
+
+
+def test_pieces_reach_executors_without_further_python_processes(spark, vocabulary):
+    edges = pieces.lattice(spark.range(3).selectExpr("string(id) as word"), vocabulary, [])
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import hashing
 from panelkit.llm.components import components
 from panelkit.llm.corpus import documents, map_rows
-from panelkit.sources.storage import materialize
+from panelkit.sources.storage import compact, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILARITY, width: int = S
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = materialize(map_rows(docs, sketch, "doc_id bigint, copy bigint, n int, keys array<bigint>, parity binary"))
     content = [F.first(c).alias(c) for c in ("n", "keys", "parity")]
-    texts = sketched.where("doc_id is not null").groupBy("copy").agg(F.min("doc_id").alias("id"), *content)
+    texts = compact(sketched.where("doc_id is not null").groupBy("copy").agg(F.min("doc_id").alias("id"), *content), BLOCK)
     buckets = texts.select("id", "n", F.explode("keys").alias("key"))
     member = F.struct("id", "n")
     leaders = (
@@ -149,11 +149,13 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILARITY, width: int = S
     two = F.array(F.max(F.struct("size", "leader.id"))["id"], F.min("leader.id"))
     pairs = led.agg(F.explode(F.array_distinct(two)).alias("leader"))
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    links = materialize(_verified(pairs, docs, similar, width))
+    groups = components(_verified(pairs, docs, similar, width))
     for typical in (True, False):
-        links = links.union(materialize(_verified(_apart(texts, components(links), similar, typical), docs, similar, width)))
-    groups = components(links).select(F.col("node").alias("id"), "least")
-    named = texts.select("copy", "id").join(groups, "id", "left").select("copy", F.coalesce("least", "id").alias("class_id"))
+        links = _verified(_apart(texts, groups, similar, typical), docs, similar, width)
+        # A group's links to its least text connect it as well as all that were found.
+        groups = components(links.union(groups.select("node", "least")))
+    named = texts.select("copy", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("copy", F.coalesce("least", "id").alias("class_id"))
     ids = sketched.select("doc_id", "copy").distinct()
     return ids.join(named, "copy", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")).distinct()
 
@@ -241,7 +243,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, similar: float, width: int) ->
             if similarity(remembered(one), shingles(other, width), similar) > 0:
                 yield a, b
 
-    pairs = materialize(pairs)
+    pairs = compact(pairs)
     one = _named(docs, pairs, "a").select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
     other = _named(docs, pairs, "b").select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
     both = pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other")

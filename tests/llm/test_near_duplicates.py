@@ -118,6 +118,33 @@ def test_components_of_chains_and_stars(spark):
     assert got == dict.fromkeys(range(100, 141), 100) | dict.fromkeys(range(7, 60), 7)
 
 
+def test_components_of_a_graph_in_several_partitions(spark, monkeypatch):
+    monkeypatch.setattr("panelkit.llm.components.ROWS", 20)
+    links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)]
+    got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert got == dict.fromkeys(range(100, 141), 100) | dict.fromkeys(range(7, 60), 7)
+
+
+def test_a_small_graph_takes_few_tasks(spark):
+    many = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in many}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long").coalesce(1)
+    try:
+        for k, v in many.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("small graph", "")
+        assert dict(components(links).collect()) == dict.fromkeys(range(10), 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stages = {s for job in tracker.getJobIdsForGroup("small graph") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    # The links themselves are dealt out once, and then counted.
+    assert 0 < tasks < 4 * 40
+
+
 def test_sketches_of_short_and_long_texts():
     for n in (1, 2, 3, 4, 8, 300_000):
         keys = nd.sketches(np.arange(1, n + 1, dtype=np.uint64))
